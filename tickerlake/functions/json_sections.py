@@ -37,18 +37,18 @@ def is_json_object(body, parsed) -> Column:
 
 
 def last_wins_entries(map_col) -> Column:
-    """Entries of a map as ``array<struct<key, value>>`` keeping, for a key
-    that occurs more than once, only its last occurrence."""
+    """Entries of a small map as ``array<struct<key, value>>`` keeping, for
+    a key that occurs more than once, only its last occurrence.  Quadratic
+    in the map size, meant for the few fields of one day."""
     m = F.col(map_col) if isinstance(map_col, str) else map_col
     keys = F.map_keys(m)
-    values = F.map_values(m)
-    # Sort (key, -position) so the last occurrence of each key comes first.
-    ranked = F.array_sort(F.transform(keys, lambda k, i: F.struct(k.alias("key"), (-i).alias("neg_pos"))))
-    firsts = F.filter(
-        ranked,
-        lambda e, i: (i == 0) | (e["key"] != F.get(ranked, i - 1)["key"]),
-    )
-    return F.transform(
-        firsts,
-        lambda e: F.struct(e["key"].alias("key"), F.get(values, -e["neg_pos"]).alias("value")),
+    return F.filter(
+        F.map_entries(m),
+        lambda e, i: ~F.exists(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), lambda k: k == e["key"]),
     )
+
+
+def has_repeated_keys(map_col) -> Column:
+    """True when a parsed JSON object repeated one of its keys."""
+    m = F.col(map_col) if isinstance(map_col, str) else map_col
+    return F.size(F.array_distinct(F.map_keys(m))) < F.size(m)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.json_sections import last_wins_entries
+from tickerlake.functions.json_sections import has_repeated_keys, last_wins_entries
 from tickerlake.functions.parsing import iso_date, plain_decimal
 from tickerlake.schemas import BAR_FIELDS, META_FIELDS, META_SECTION, SERIES_SECTION
 
@@ -16,13 +16,22 @@ def explode_series(parsed: DataFrame, keep: tuple[str, ...] = ("fetch_id", "tick
     ``value`` (text as written, JSON null as NULL).  A key repeated inside
     one JSON object counts once, at its last occurrence.  Replies without a
     series give no rows.
+
+    A series rarely repeats a date key, so replies without repeats are
+    exploded as they are; only the rows of replies with repeats go through
+    an aggregate that keeps each date's last occurrence.
     """
-    days = parsed.select(*keep, F.explode(last_wins_entries(F.col("_reply")[SERIES_SECTION])).alias("_d"))
-    fields = days.select(
-        *keep,
-        F.col("_d")["key"].alias("variable"),
-        F.explode(last_wins_entries(F.col("_d")["value"])).alias("_f"),
+    series = F.col("_reply")[SERIES_SECTION]
+    flagged = parsed.select(*keep, series.alias("_s")).withColumn("_dup", has_repeated_keys("_s"))
+    days = flagged.select(*keep, "_dup", F.posexplode("_s").alias("_pos", "variable", "_fields"))
+    clean = days.where(~F.col("_dup")).drop("_dup", "_pos")
+    repeated = (
+        days.where(F.col("_dup"))
+        .groupBy(*keep, "variable")
+        .agg(F.max_by("_fields", "_pos").alias("_fields"))
     )
+    days = clean.unionByName(repeated)
+    fields = days.select(*keep, "variable", F.explode(last_wins_entries("_fields")).alias("_f"))
     return fields.select(
         *keep,
         "variable",
