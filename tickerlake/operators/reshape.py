@@ -74,11 +74,9 @@ def align_dates(long: DataFrame, batch_col: str | None = None) -> DataFrame:
     pairs = rows.select(key, "ticker", "value_type").distinct()
     dates = rows.select(key, "variable").distinct()
     grid = pairs.join(dates, key)
-    filled = grid.join(rows, [key, "ticker", "value_type", "variable"], "left_anti").withColumn(
-        "value", F.lit(None).cast("string")
-    )
-    out = rows.unionByName(filled)
-    return out.drop("_batch") if batch_col is None else out
+    out = grid.join(rows, [key, "ticker", "value_type", "variable"], "left")
+    out = out.select(*(([batch_col] if batch_col else []) + ["ticker", "value_type", "variable", "value"]))
+    return out
 
 
 def melt_dates(wide: DataFrame, ids: list[str], variable: str = "variable", value: str = "value") -> DataFrame:

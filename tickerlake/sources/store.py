@@ -36,6 +36,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the session's shared checkpoint folder, so that later stages reuse the
+    result (and a lost executor does not recompute the whole lineage)."""
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Named tables under one root folder.
 
