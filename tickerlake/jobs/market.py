@@ -40,3 +40,17 @@ def run_approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def run_approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange and year: approximate distinct tickers with a close."""
     return sketches.approx_distinct_tickers(exchange_bars(spark, data_dir))
+
+
+def run_all_pairs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of closes for every pair of tickers over shared days."""
+    from tickerlake.operators.correlation import all_pairs_correlation
+
+    return all_pairs_correlation(Tables(spark, data_dir).bars())
+
+
+def run_return_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers grouped into eight clusters of alike monthly returns."""
+    from tickerlake.operators.clustering import return_clusters
+
+    return return_clusters(Tables(spark, data_dir).bars(), k=8)
