@@ -143,3 +143,12 @@ def daily_refresh(store: TableStore, listing: DataFrame, payloads: DataFrame, lo
     bars = silver.refresh_bars(store, load.values)
     silver.refresh_dimension(store, load.metadata, listing)
     return gold.refresh_gold(store, bars, listing, load.metadata)
+
+
+def run_bars_raw_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing bars against the bars the raw rows now give, per ticker
+    present in both."""
+    t = Tables(spark, data_dir)
+    from tickerlake.operators.refine import reconcile_bars
+
+    return reconcile_bars(t.bars(), bars_from_long(t.values()))

@@ -41,3 +41,29 @@ def trim_leading(pivoted: DataFrame, keep_first: bool = False) -> DataFrame:
 def bars_from_long(long: DataFrame, keep_first: bool = False) -> DataFrame:
     """Typed, trimmed daily bars from raw long rows."""
     return trim_leading(pivot_bars(long), keep_first)
+
+
+def reconcile_bars(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """Per (ticker, stock_date) of the tickers present on both sides, where
+    the two bar sets differ: ``only_old``, ``only_new`` or ``changed`` (any
+    measure differs, NULLs equal to each other)."""
+    common = old_bars.select("ticker").distinct().join(new_bars.select("ticker").distinct(), "ticker")
+    old = old_bars.join(common, "ticker", "left_semi").select(
+        "ticker", "stock_date", *[F.col(m).alias(f"_o_{m}") for m in ("open", "close", "high", "low", "volume")],
+        F.lit(True).alias("_in_old"),
+    )
+    new = new_bars.join(common, "ticker", "left_semi").select(
+        "ticker", "stock_date", *[F.col(m).alias(f"_n_{m}") for m in ("open", "close", "high", "low", "volume")],
+        F.lit(True).alias("_in_new"),
+    )
+    both = old.join(new, ["ticker", "stock_date"], "full")
+    same = None
+    for m in ("open", "close", "high", "low", "volume"):
+        c = F.col(f"_o_{m}").eqNullSafe(F.col(f"_n_{m}"))
+        same = c if same is None else same & c
+    status = (
+        F.when(F.col("_in_new").isNull(), F.lit("only_old"))
+        .when(F.col("_in_old").isNull(), F.lit("only_new"))
+        .when(~same, F.lit("changed"))
+    )
+    return both.select("ticker", "stock_date", status.alias("status")).where(F.col("status").isNotNull())

@@ -47,3 +47,14 @@ def refresh_dimension(store: TableStore, metadata: DataFrame, listing: DataFrame
     else:
         target = store.read(table)
     return store.overwrite(table, upsert(target, fresh, ["ticker"]))
+
+
+def upsert_bars(store: TableStore, source: DataFrame, table: str = BARS_TABLE) -> DataFrame:
+    """Upsert bars by ticker and day: matched rows take every source column,
+    unmatched source rows are inserted, nothing is deleted.  A source that
+    repeats a key with different rows is rejected before anything is
+    written, so the table stays untouched."""
+    src = source.select(*BAR_COLUMNS)
+    if not store.exists(table):
+        return store.overwrite(table, upsert(src.sparkSession.createDataFrame([], src.schema), src, BAR_KEYS))
+    return store.overwrite(table, upsert(store.read(table).select(*BAR_COLUMNS), src, BAR_KEYS))
