@@ -217,3 +217,46 @@ SELECT ticker, stock_date,
        CASE WHEN count(close) OVER w >= 2 THEN stddev_samp(CAST(close AS DOUBLE)) OVER w END AS volatility_1m
 FROM daily_bars WINDOW w AS (PARTITION BY ticker ORDER BY stock_date ROWS BETWEEN 30 PRECEDING AND CURRENT ROW)
 """
+
+
+def _gold(bars: str, order: str) -> str:
+    """Indicator rows over the bars relation ``bars`` with frames ``order``."""
+
+    def ma(n: int) -> str:
+        return _mean("close", f"OVER ({order} ROWS BETWEEN {n} PRECEDING AND CURRENT ROW)")
+
+    return f"""
+WITH names AS (
+  SELECT m.ticker, min(l.name) AS name
+  FROM (SELECT DISTINCT ticker FROM ticker_metadata) m
+  LEFT JOIN ticker_listing l ON l.symbol = m.ticker
+  GROUP BY m.ticker
+),
+nb AS (SELECT b.*, n.name FROM ({bars}) b LEFT JOIN names n ON n.ticker = b.ticker),
+m AS (
+  SELECT ticker, name, stock_date, open, close, high, low, volume,
+         CASE WHEN open <> 0 THEN CAST(close - open AS DOUBLE) / CAST(open AS DOUBLE) * 100 END AS intra_day_evolution,
+         {ma(1)} AS ma_1d, {ma(5)} AS ma_5d, {ma(30)} AS ma_1m, {ma(180)} AS ma_6m, {ma(360)} AS ma_1y
+  FROM nb
+)
+SELECT ticker, name, stock_date, open, close, high, low, volume, intra_day_evolution,
+       ma_1d, {_evo('ma_1d')} AS day_evolution, ma_5d, {_evo('ma_5d')} AS week_evolution,
+       ma_1m, {_evo('ma_1m')} AS month_evolution, ma_6m, {_evo('ma_6m')} AS semester_evolution,
+       ma_1y, {_evo('ma_1y')} AS year_evolution
+FROM m
+"""
+
+
+GOLD_VALUES_REFRESH_SQL = _gold("SELECT * FROM daily_bars", "PARTITION BY ticker ORDER BY stock_date")
+
+GOLD_VALUES_GLOBAL_ORDER_SQL = _gold("SELECT * FROM daily_bars", "ORDER BY name NULLS FIRST, stock_date, ticker")
+
+SILVER_METADATA_REFRESH_SQL = """
+WITH best AS (
+  SELECT symbol, name, exchange, asset_type,
+         row_number() OVER (PARTITION BY symbol ORDER BY name NULLS LAST, exchange, asset_type) AS rn
+  FROM ticker_listing
+)
+SELECT m.*, b.name, b.exchange, b.asset_type
+FROM ticker_metadata m LEFT JOIN best b ON b.symbol = m.ticker AND b.rn = 1
+"""

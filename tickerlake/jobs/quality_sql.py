@@ -169,3 +169,13 @@ SELECT ticker, stock_date, prev_close, close, ratio,
        EXISTS (SELECT 1 FROM stock_splits s WHERE s.ticker = r.ticker AND s.split_date = r.stock_date) AS listed
 FROM r WHERE ratio >= 1.8 OR ratio <= 1.0 / 1.8
 """
+
+
+def _changed_gold() -> str:
+    from tickerlake.jobs.analysis_sql import _gold
+
+    return _gold(SILVER_VALUES_REFRESH_SQL, "PARTITION BY ticker ORDER BY stock_date")
+
+
+# Indicators over the refreshed bars, which a changed-tickers refresh must equal.
+CHANGED_TICKERS_GOLD_REFRESH_SQL = _changed_gold()
