@@ -52,3 +52,16 @@ def test_reply_outcomes(spark):
     got = {r.ticker: r.o for r in parse_replies(df).select("ticker", reply_outcome().alias("o")).collect()}
     assert got == {"A": "notice", "B": "unparsable", "C": "unparsable", "D": "partial", "E": "transport_error",
                    "F": "complete", "G": "unparsable"}
+
+
+def test_melt_dates_keeps_empty_cells(spark):
+    from tickerlake.operators.reshape import melt_dates
+
+    # A made-up wide matrix: one row per ticker and field, one column per date.
+    wide = spark.createDataFrame(
+        [("AAA", "4. close", "10.0", None), ("BBB", "4. close", None, "20.0")],
+        "ticker STRING, value_type STRING, `2023-01-02` STRING, `2023-01-03` STRING",
+    )
+    got = sorted(tuple(r) for r in melt_dates(wide, ["ticker", "value_type"]).collect())
+    assert got == [("AAA", "4. close", "2023-01-02", "10.0"), ("AAA", "4. close", "2023-01-03", None),
+                   ("BBB", "4. close", "2023-01-02", None), ("BBB", "4. close", "2023-01-03", "20.0")]

@@ -81,9 +81,15 @@ def align_dates(long: DataFrame, batch_col: str | None = None) -> DataFrame:
 
 def melt_dates(wide: DataFrame, ids: list[str], variable: str = "variable", value: str = "value") -> DataFrame:
     """Turn one column per date into long rows (ids, variable, value),
-    keeping empty cells as NULL values."""
+    keeping empty cells as NULL values.
+
+    The date columns are packed into one array of (date, value) structs and
+    exploded, one generator for any number of columns.
+    """
     dates = [c for c in wide.columns if c not in ids]
-    return wide.unpivot(ids, dates, variable, value)
+    cells = F.array(*[F.struct(F.lit(d).alias("k"), F.col(f"`{d}`").cast("string").alias("v")) for d in dates])
+    out = wide.select(*ids, F.explode(cells).alias("_c"))
+    return out.select(*ids, F.col("_c")["k"].alias(variable), F.col("_c")["v"].alias(value))
 
 
 def pivot_bars(long: DataFrame) -> DataFrame:
