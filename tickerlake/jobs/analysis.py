@@ -9,7 +9,6 @@ all other bars have a NULL name, and all NULL names form one group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerlake.jobs.inputs import Tables
 from tickerlake.operators import analytics, indicators

@@ -11,7 +11,6 @@ The store assumes a single writer per table and keeps earlier versions.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +109,3 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     qualified = ".".join(f"`{p}`" for p in name.split("."))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
 
-
-def fresh_path(root: str, label: str) -> str:
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
