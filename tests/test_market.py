@@ -132,3 +132,26 @@ def test_return_clustering(spark, scale):
     b = {r.ticker: r.cluster for r in market.run_return_clustering(spark, scale).collect()}
     assert a == b
     assert all(0 <= c < 8 for c in a.values())
+
+
+def test_max_drawdown_matches_brute_force(spark, scale):
+    from tickerlake.jobs import analysis
+
+    _, rows = duck_rows(scale, "SELECT ticker, stock_date, close FROM daily_bars WHERE close IS NOT NULL ORDER BY 1, 2")
+    series = defaultdict(list)
+    for t, d, c in rows:
+        series[t].append((d, c))
+    got = {r.ticker: r for r in analysis.run_max_drawdown(spark, scale).collect()}
+    assert set(got) == set(series)
+    for t, pts in series.items():
+        best = None
+        peak_c, peak_d = None, None
+        for d, c in pts:
+            if peak_c is None or c >= peak_c:
+                peak_c, peak_d = c, d
+            if peak_c > 0:
+                cand = (float(c) / float(peak_c) - 1.0, d, peak_d)
+                best = cand if best is None or cand < best else best
+        r = got[t]
+        assert abs(r.max_drawdown - best[0]) <= 1e-12
+        assert (r.trough_date, r.peak_date) == (best[1], best[2])

@@ -149,3 +149,8 @@ def run_gold_values_global_order(spark: SparkSession, data_dir: str) -> DataFram
     sequence ordered by name and day."""
     t = Tables(spark, data_dir)
     return gold_values(t.bars(), t.listing(), t.metadata(), scope="global")
+
+
+def run_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: deepest fall of close from its running peak."""
+    return analytics.max_drawdown(Tables(spark, data_dir).bars())
