@@ -40,6 +40,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool =
     plus the distinct source rows."""
     src = source.select(*target.columns).distinct()
     if check:
+        # Compute the source once: the check and the write both read it.
+        src = src.checkpoint(eager=True)
         check_unique_keys(src, keys)
     kept = target.join(src.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(src)
