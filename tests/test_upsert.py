@@ -49,3 +49,23 @@ def test_replace_histories_drops_old_rows_of_reloaded_keys(spark):
     target = spark.createDataFrame([("A", "d1"), ("A", "d2"), ("B", "d1"), ("B", "d1")], "ticker STRING, v STRING")
     source = spark.createDataFrame([("A", "d3")], "ticker STRING, v STRING")
     assert rows(replace_histories(target, source)) == [("A", "d3"), ("B", "d1"), ("B", "d1")]
+
+
+def test_bucket_replacement_touches_only_given_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from tickerlake.sources.store import ticker_bucket
+
+    store = TableStore.fresh(spark, "test-buckets")
+    rows_in = spark.createDataFrame([(f"T{i}", i) for i in range(40)], "ticker STRING, v INT")
+    store.overwrite_bucketed("gold.t", rows_in)
+    one = rows_in.where(F.col("ticker") == "T3")
+    buckets = store.touched_buckets(one)
+    same_bucket = rows_in.where(ticker_bucket("ticker").isin(buckets))
+    new = same_bucket.withColumn("v", F.when(F.col("ticker") == "T3", F.lit(-1)).otherwise(F.col("v")))
+    out = store.replace_buckets("gold.t", new, buckets)
+    want = rows_in.withColumn("v", F.when(F.col("ticker") == "T3", F.lit(-1)).otherwise(F.col("v")))
+    assert rows(out) == rows(want)
+    # Emptying a bucket falls back to a full rewrite.
+    out = store.replace_buckets("gold.t", same_bucket.where("false"), buckets)
+    assert rows(out) == rows(want.join(same_bucket.select("ticker"), "ticker", "left_anti"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,6 +36,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Tables keyed by ticker can be laid out in this many hash buckets of
+# tickers, so that a refresh rewrites only the buckets it touches.
+TICKER_BUCKETS = 64
+BUCKET_COLUMN = "_bucket"
+
+
+def ticker_bucket(col: str = "ticker") -> F.Column:
+    """Hash bucket of a ticker (NULL tickers share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(TICKER_BUCKETS)).cast("int")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in
     the session's shared checkpoint folder, so that later stages reuse the
@@ -73,8 +85,50 @@ class TableStore:
         self._locations[name] = path
         self._register(name, path)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._locations[name])
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows of ``name``; for a bucketed table only the given
+        ticker buckets are read (partition pruning) when ``buckets`` is set."""
+        df = self.spark.read.parquet(self._locations[name])
+        if BUCKET_COLUMN in df.columns:
+            if buckets is not None:
+                df = df.where(F.col(BUCKET_COLUMN).isin(buckets))
+            df = df.drop(BUCKET_COLUMN)
+        return df
+
+    def overwrite_bucketed(self, name: str, df: DataFrame, key: str = "ticker") -> DataFrame:
+        """Write ``df`` as a new version laid out in ticker hash buckets."""
+        self.overwrite(name, df.withColumn(BUCKET_COLUMN, ticker_bucket(key)), partition_by=(BUCKET_COLUMN,))
+        return self.read(name)
+
+    def replace_buckets(self, name: str, rows: DataFrame, buckets: list[int], key: str = "ticker") -> DataFrame:
+        """Replace the ticker ``buckets`` of a bucketed table in place.
+
+        ``rows`` must hold the complete new content of those buckets.  They
+        are checkpointed first (so the write does not read the folder it
+        replaces) and written with Spark's dynamic partition overwrite,
+        which swaps only those bucket folders; the other buckets are neither
+        read nor rewritten.  A bucket that would become empty cannot be
+        swapped that way, so then the table is written anew.
+        """
+        staged = rows.withColumn(BUCKET_COLUMN, ticker_bucket(key)).checkpoint(eager=True)
+        present = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
+        if not set(buckets) <= present:
+            others = [b for b in range(TICKER_BUCKETS) if b not in set(buckets)]
+            whole = self.read(name, others).unionByName(staged.drop(BUCKET_COLUMN))
+            return self.overwrite_bucketed(name, whole.checkpoint(eager=True), key)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(self._locations[name])
+        )
+        if self.catalog and self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        return self.read(name)
+
+    def touched_buckets(self, tickers: DataFrame, key: str = "ticker") -> list[int]:
+        """The buckets holding ``tickers`` (at most TICKER_BUCKETS values)."""
+        return sorted(r[0] for r in tickers.select(ticker_bucket(key).alias("b")).distinct().collect())
 
     def overwrite(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it as read
