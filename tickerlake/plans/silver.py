@@ -23,11 +23,16 @@ def silver_values(long: DataFrame, keep_first: bool = False) -> DataFrame:
 
 def refresh_bars(store: TableStore, long: DataFrame, table: str = BARS_TABLE) -> DataFrame:
     """Upsert the bars the raw rows give into the bars table by ticker and
-    day; created on the first run; a rerun changes nothing."""
-    fresh = silver_values(long)
+    day; created on the first run; a rerun changes nothing.  The table is
+    kept in ticker buckets and only the buckets of tickers with new bars
+    are rewritten."""
+    fresh = silver_values(long).checkpoint(eager=True)
     if not store.exists(table):
-        return store.overwrite(table, fresh)
-    return store.overwrite(table, upsert(store.read(table).select(*BAR_COLUMNS), fresh, BAR_KEYS, check=False))
+        return store.overwrite_bucketed(table, fresh)
+    touched = fresh.select("ticker").distinct()
+    return store.upsert_touched(
+        table, touched, lambda current: upsert(current.select(*BAR_COLUMNS), fresh, BAR_KEYS, check=False)
+    )
 
 
 def silver_metadata(metadata: DataFrame, listing: DataFrame) -> DataFrame:

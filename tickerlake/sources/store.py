@@ -95,6 +95,22 @@ class TableStore:
             df = df.drop(BUCKET_COLUMN)
         return df
 
+    def is_bucketed(self, name: str) -> bool:
+        """True when the current version of ``name`` is laid out in ticker
+        buckets (a schema lookup, no data is read)."""
+        return self.exists(name) and BUCKET_COLUMN in self.spark.read.parquet(self._locations[name]).columns
+
+    def upsert_touched(self, name: str, touched: DataFrame, rebuild, key: str = "ticker") -> DataFrame:
+        """Apply ``rebuild`` to the rows of the buckets holding ``touched``
+        tickers and rewrite only those buckets.  ``rebuild(current)`` gets
+        the current rows of those buckets (or the whole table when it is not
+        bucketed yet, which is then written bucketed) and returns their
+        complete new content."""
+        if not self.is_bucketed(name):
+            return self.overwrite_bucketed(name, rebuild(self.read(name)), key)
+        buckets = self.touched_buckets(touched, key)
+        return self.replace_buckets(name, rebuild(self.read(name, buckets)), buckets, key)
+
     def overwrite_bucketed(self, name: str, df: DataFrame, key: str = "ticker") -> DataFrame:
         """Write ``df`` as a new version laid out in ticker hash buckets."""
         self.overwrite(name, df.withColumn(BUCKET_COLUMN, ticker_bucket(key)), partition_by=(BUCKET_COLUMN,))
