@@ -133,7 +133,7 @@ class TableStore:
             whole = self.read(name, others).unionByName(staged.drop(BUCKET_COLUMN))
             return self.overwrite_bucketed(name, whole.checkpoint(eager=True), key)
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)
             .parquet(self._locations[name])
@@ -150,6 +150,10 @@ class TableStore:
         """Write ``df`` as the new version of ``name`` and return it as read
         back from storage, which also cuts the lineage."""
         path = f"{self.root}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
+        if partition_by:
+            # Rebalance by the partition columns so each folder gets few,
+            # well-sized files; adaptive execution splits oversized ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
