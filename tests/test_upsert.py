@@ -61,7 +61,7 @@ def test_bucket_replacement_touches_only_given_buckets(spark):
     store.overwrite_bucketed("gold.t", rows_in)
     one = rows_in.where(F.col("ticker") == "T3")
     buckets = store.touched_buckets(one)
-    same_bucket = rows_in.where(ticker_bucket("ticker").isin(buckets))
+    same_bucket = rows_in.where(ticker_bucket("ticker", store.buckets).isin(buckets))
     new = same_bucket.withColumn("v", F.when(F.col("ticker") == "T3", F.lit(-1)).otherwise(F.col("v")))
     out = store.replace_buckets("gold.t", new, buckets)
     want = rows_in.withColumn("v", F.when(F.col("ticker") == "T3", F.lit(-1)).otherwise(F.col("v")))

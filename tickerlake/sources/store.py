@@ -6,7 +6,13 @@ name at that folder (and, when asked, re-points a catalog table with
 ``ALTER TABLE ... SET LOCATION``).  Writing before switching means a reader
 never sees a half-written table, a job that stops between the write and the
 switch leaves the old table intact, and a table can be rebuilt from itself.
-The store assumes a single writer per table and keeps earlier versions.
+
+Tables keyed by ticker can instead be laid out in ticker hash buckets
+(partition folders).  A refresh that touches a few tickers then checkpoints
+the new content of their buckets and swaps only those folders with Spark's
+dynamic partition overwrite, so its cost follows the change, not the
+table.  The store assumes a single writer per table and keeps earlier
+versions.
 """
 
 from __future__ import annotations
@@ -42,9 +48,9 @@ TICKER_BUCKETS = 64
 BUCKET_COLUMN = "_bucket"
 
 
-def ticker_bucket(col: str = "ticker") -> F.Column:
+def ticker_bucket(col: str = "ticker", buckets: int = TICKER_BUCKETS) -> F.Column:
     """Hash bucket of a ticker (NULL tickers share one bucket)."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(TICKER_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -63,16 +69,19 @@ class TableStore:
     ``layer.table`` names in the session catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog: bool = False):
+    def __init__(self, spark: SparkSession, root: str, catalog: bool = False, buckets: int = TICKER_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = catalog
+        # Number of ticker buckets of bucketed tables; size it so that a
+        # bucket stays a small share of the table (thousands at 100 TB).
+        self.buckets = buckets
         self._locations: dict[str, str] = {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, job: str, catalog: bool = False) -> "TableStore":
+    def fresh(cls, spark: SparkSession, job: str, catalog: bool = False, buckets: int = TICKER_BUCKETS) -> "TableStore":
         """A store in a new folder of the session's shared work root."""
-        return cls(spark, f"{work_root(spark)}/tickerlake/{job}-{uuid.uuid4().hex[:12]}", catalog)
+        return cls(spark, f"{work_root(spark)}/tickerlake/{job}-{uuid.uuid4().hex[:12]}", catalog, buckets)
 
     def exists(self, name: str) -> bool:
         return name in self._locations
@@ -113,7 +122,7 @@ class TableStore:
 
     def overwrite_bucketed(self, name: str, df: DataFrame, key: str = "ticker") -> DataFrame:
         """Write ``df`` as a new version laid out in ticker hash buckets."""
-        self.overwrite(name, df.withColumn(BUCKET_COLUMN, ticker_bucket(key)), partition_by=(BUCKET_COLUMN,))
+        self.overwrite(name, df.withColumn(BUCKET_COLUMN, ticker_bucket(key, self.buckets)), partition_by=(BUCKET_COLUMN,))
         return self.read(name)
 
     def replace_buckets(self, name: str, rows: DataFrame, buckets: list[int], key: str = "ticker") -> DataFrame:
@@ -126,10 +135,10 @@ class TableStore:
         read nor rewritten.  A bucket that would become empty cannot be
         swapped that way, so then the table is written anew.
         """
-        staged = rows.withColumn(BUCKET_COLUMN, ticker_bucket(key)).checkpoint(eager=True)
+        staged = rows.withColumn(BUCKET_COLUMN, ticker_bucket(key, self.buckets)).checkpoint(eager=True)
         present = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
         if not set(buckets) <= present:
-            others = [b for b in range(TICKER_BUCKETS) if b not in set(buckets)]
+            others = [b for b in range(self.buckets) if b not in set(buckets)]
             whole = self.read(name, others).unionByName(staged.drop(BUCKET_COLUMN))
             return self.overwrite_bucketed(name, whole.checkpoint(eager=True), key)
         (
@@ -143,8 +152,8 @@ class TableStore:
         return self.read(name)
 
     def touched_buckets(self, tickers: DataFrame, key: str = "ticker") -> list[int]:
-        """The buckets holding ``tickers`` (at most TICKER_BUCKETS values)."""
-        return sorted(r[0] for r in tickers.select(ticker_bucket(key).alias("b")).distinct().collect())
+        """The buckets holding ``tickers`` (at most ``buckets`` values)."""
+        return sorted(r[0] for r in tickers.select(ticker_bucket(key, self.buckets).alias("b")).distinct().collect())
 
     def overwrite(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it as read
