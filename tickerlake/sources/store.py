@@ -77,6 +77,8 @@ class TableStore:
         # bucket stays a small share of the table (thousands at 100 TB).
         self.buckets = buckets
         self._locations: dict[str, str] = {}
+        # Folders this store wrote itself; only these are ever changed in place.
+        self._made: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, catalog: bool = False, buckets: int = TICKER_BUCKETS) -> "TableStore":
@@ -133,11 +135,12 @@ class TableStore:
         replaces) and written with Spark's dynamic partition overwrite,
         which swaps only those bucket folders; the other buckets are neither
         read nor rewritten.  A bucket that would become empty cannot be
-        swapped that way, so then the table is written anew.
+        swapped that way, and a folder this store did not write is never
+        changed in place; in both cases the table is written anew.
         """
         staged = rows.withColumn(BUCKET_COLUMN, ticker_bucket(key, self.buckets)).checkpoint(eager=True)
         present = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
-        if not set(buckets) <= present:
+        if not set(buckets) <= present or self._locations[name] not in self._made:
             others = [b for b in range(self.buckets) if b not in set(buckets)]
             whole = self.read(name, others).unionByName(staged.drop(BUCKET_COLUMN))
             return self.overwrite_bucketed(name, whole.checkpoint(eager=True), key)
@@ -167,6 +170,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._made.add(path)
         self._locations[name] = path
         self._register(name, path)
         return self.spark.read.parquet(path)
