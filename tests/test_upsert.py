@@ -69,3 +69,19 @@ def test_bucket_replacement_touches_only_given_buckets(spark):
     # Emptying a bucket falls back to a full rewrite.
     out = store.replace_buckets("gold.t", same_bucket.where("false"), buckets)
     assert rows(out) == rows(want.join(same_bucket.select("ticker"), "ticker", "left_anti"))
+
+
+def test_a_new_store_finds_registered_tables(spark):
+    store = TableStore.fresh(spark, "test-attach", catalog=True)
+    df = spark.createDataFrame([("A", 1)], "ticker STRING, v INT")
+    store.overwrite_bucketed("attachtest.t", df)
+    again = TableStore(spark, store.root, catalog=True)
+    assert again.exists("attachtest.t")
+    assert rows(again.read("attachtest.t")) == [("A", 1)]
+
+
+def test_stores_with_other_roots_stay_apart(spark):
+    first = TableStore.fresh(spark, "test-apart", catalog=True)
+    first.overwrite_bucketed("aparttest.t", spark.createDataFrame([("A", 1)], "ticker STRING, v INT"))
+    other = TableStore.fresh(spark, "test-apart", catalog=True)
+    assert not other.exists("aparttest.t")

@@ -60,6 +60,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _plain_path(path: str) -> str:
+    """A path without a ``file:`` scheme and trailing slashes."""
+    p = path[len("file:"):] if path.startswith("file:") else path
+    while p.startswith("//"):
+        p = p[1:]
+    return p.rstrip("/")
+
+
 class TableStore:
     """Named tables under one root folder.
 
@@ -86,11 +94,28 @@ class TableStore:
         return cls(spark, f"{work_root(spark)}/tickerlake/{job}-{uuid.uuid4().hex[:12]}", catalog, buckets)
 
     def exists(self, name: str) -> bool:
-        return name in self._locations
+        return self._attach(name)
 
     def location(self, name: str) -> str:
+        self._attach(name)
         return self._locations[name]
 
+    def _attach(self, name: str) -> bool:
+        """Know ``name``; a store with catalog registration picks up a table
+        registered by an earlier run (for example before a restart)."""
+        if name in self._locations:
+            return True
+        if not self.catalog or "." not in name or not self.spark.catalog.tableExists(name):
+            return False
+        qualified = ".".join(f"`{p}`" for p in name.split("."))
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+        found = [r[1] for r in rows if r[0] == "Location"]
+        # Only tables inside this store's root belong to it.
+        if not found or not _plain_path(found[0]).startswith(_plain_path(self.root) + "/"):
+            return False
+        self._locations[name] = found[0]
+        return True
+
     def seed(self, name: str, path: str) -> None:
         """Use the table at ``path`` as the current version of ``name``."""
         self._locations[name] = path
@@ -99,7 +124,7 @@ class TableStore:
     def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
         """Current rows of ``name``; for a bucketed table only the given
         ticker buckets are read (partition pruning) when ``buckets`` is set."""
-        df = self.spark.read.parquet(self._locations[name])
+        df = self.spark.read.parquet(self.location(name))
         if BUCKET_COLUMN in df.columns:
             if buckets is not None:
                 df = df.where(F.col(BUCKET_COLUMN).isin(buckets))
