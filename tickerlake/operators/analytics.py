@@ -16,17 +16,6 @@ from tickerlake.operators.indicators import daily_changes, daily_returns, lagged
 from tickerlake.schemas import TOTAL_TYPE
 
 
-def guarded_corr(a: str, b: str) -> Column:
-    """Pearson correlation of two columns over rows where both are non-NULL;
-    NULL with fewer than two such rows or when either side is constant,
-    never an error."""
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x = F.when(both, F.col(a).cast("double"))
-    y = F.when(both, F.col(b).cast("double"))
-    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    return F.when((F.count(x) >= 2) & (sx > 0) & (sy > 0), F.covar_samp(x, y) / (sx * sy))
-
-
 def price_summary(named: DataFrame, by: str = "name") -> DataFrame:
     """Mean, highest and lowest close and total volume per company."""
     return named.groupBy(by).agg(
@@ -75,9 +64,42 @@ def align_pair(named: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def pair_correlation(named: DataFrame, a: str, b: str) -> DataFrame:
-    """Pearson correlation of two companies' closes over the days both have
-    a close; exactly one row."""
-    return align_pair(named, a, b).agg(guarded_corr("close_a", "close_b").alias("correlation"))
+    """Pearson correlation of two companies' closes over every pair of a row
+    of ``a`` and a row of ``b`` on the same day, both closes present;
+    exactly one row, NULL below two pairs or when either side is constant.
+
+    The pairs are never formed: per day, the counts and sums of each side's
+    closes (in integer cents) give that day's contribution to the six pair
+    sums, so a company with many tickers does not multiply rows.  Sums are
+    exact decimals; only the final ratio is a double.
+    """
+    big = "decimal(38,0)"
+    cents = (F.col("close") * 100).cast(big)
+    sides = named.where(F.col("name").isin(a, b) & F.col("close").isNotNull())
+
+    def side(name: str, value) -> F.Column:
+        return F.sum(F.when(F.col("name") == F.lit(name), value)).cast(big)
+
+    per_day = sides.groupBy("stock_date").agg(
+        side(a, F.lit(1)).alias("na"), side(a, cents).alias("sa"), side(a, cents * cents).alias("qa"),
+        side(b, F.lit(1)).alias("nb"), side(b, cents).alias("sb"), side(b, cents * cents).alias("qb"),
+    ).fillna(0)
+    c = F.col
+    tot = per_day.agg(
+        F.sum(c("na") * c("nb")).cast(big).alias("n"),
+        F.sum(c("sa") * c("nb")).cast(big).alias("sx"),
+        F.sum(c("na") * c("sb")).cast(big).alias("sy"),
+        F.sum(c("qa") * c("nb")).cast(big).alias("sxx"),
+        F.sum(c("na") * c("qb")).cast(big).alias("syy"),
+        F.sum(c("sa") * c("sb")).cast(big).alias("sxy"),
+    )
+    cov = c("n") * c("sxy") - c("sx") * c("sy")
+    va = c("n") * c("sxx") - c("sx") * c("sx")
+    vb = c("n") * c("syy") - c("sy") * c("sy")
+    corr = F.when(
+        (c("n") >= 2) & (va > 0) & (vb > 0), cov.cast("double") / F.sqrt(va.cast("double") * vb.cast("double"))
+    )
+    return tot.select(corr.alias("correlation"))
 
 
 def return_volatility(named: DataFrame, lag: int = 5, base_lag: int = 1) -> DataFrame:
