@@ -111,8 +111,8 @@ def test_pair_correlation_pools_tickers_sharing_a_name(spark):
     for d in range(1, 11):
         day = f"2023-03-{d:02d}"
         data.append(("X1", "X", day, 10 + d * 1.5 + (d % 3)))
-        data.append(("X2", "X", day, None if d == 4 else 50 - d + (d % 2)))
-        data.append(("Y1", "Y", day, 20 + (d * 7) % 5))
+        data.append(("X2", "X", day, None if d == 4 else 50.0 - d + (d % 2)))
+        data.append(("Y1", "Y", day, 20.0 + (d * 7) % 5))
     named = spark.createDataFrame(data, "ticker STRING, name STRING, d STRING, c DOUBLE").select(
         "ticker", "name", F.col("d").cast("date").alias("stock_date"), F.col("c").cast("decimal(20,2)").alias("close"))
     xs, ys = [], []
