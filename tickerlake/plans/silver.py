@@ -26,9 +26,15 @@ def refresh_bars(store: TableStore, long: DataFrame, table: str = BARS_TABLE) ->
     day; created on the first run; a rerun changes nothing.  The table is
     kept in ticker buckets and only the buckets of tickers with new bars
     are rewritten."""
-    fresh = silver_values(long).checkpoint(eager=True)
+    fresh = silver_values(long)
     if not store.exists(table):
         return store.overwrite_bucketed(table, fresh)
+    if not store.is_bucketed(table):
+        # First refresh of a table written elsewhere: one full bucketed rewrite.
+        current = store.read(table).select(*BAR_COLUMNS)
+        return store.overwrite_bucketed(table, upsert(current, fresh, BAR_KEYS, check=False))
+    # Computed once: it names the touched buckets and fills them.
+    fresh = fresh.checkpoint(eager=True)
     touched = fresh.select("ticker").distinct()
     return store.upsert_touched(
         table, touched, lambda current: upsert(current.select(*BAR_COLUMNS), fresh, BAR_KEYS, check=False)
