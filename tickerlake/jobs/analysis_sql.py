@@ -260,3 +260,9 @@ WITH best AS (
 SELECT m.*, b.name, b.exchange, b.asset_type
 FROM ticker_metadata m LEFT JOIN best b ON b.symbol = m.ticker AND b.rn = 1
 """
+
+# Latest day with a close per ticker, and that close.
+LATEST_CLOSE_SQL = """
+SELECT ticker, max(stock_date) AS last_date, arg_max(close, stock_date) AS close
+FROM daily_bars WHERE close IS NOT NULL GROUP BY ticker
+"""
