@@ -32,6 +32,7 @@ _MIX = (np.random.RandomState(11).randint(1, 1 << 62, 16).astype(np.uint64) * np
 # ASCII signs count as white space.
 _SIGNS = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
 _BLOCKS = np.array_split(np.arange(64, dtype=np.uint64), RADIUS + 1)
+_SHIFTS, _MASKS = np.array([b[0] for b in _BLOCKS]), np.array([(1 << len(b)) - 1 for b in _BLOCKS], np.uint64)
 
 
 def runs(text: bytes, words: int) -> np.ndarray:
@@ -70,19 +71,20 @@ class Items:
         self.sizes = sorted({len(r) for r in self.runs})
         self.prints = np.array([simhash(r) for r in self.runs], np.uint64)
         self.index: dict[tuple[int, int, int], list[int]] = {}
-        for at, own in enumerate(self.prints):
-            for place in self._places(own, len(self.runs[at])):
-                self.index.setdefault(place, []).append(at)
+        for at, blocks in enumerate(self._blocks(self.prints)):
+            for place in enumerate(blocks):
+                self.index.setdefault((len(self.runs[at]), *place), []).append(at)
 
     @staticmethod
-    def _places(own: np.uint64, size: int) -> list[tuple[int, int, int]]:
-        return [(size, k, (int(own) >> int(b[0])) & ((1 << len(b)) - 1)) for k, b in enumerate(_BLOCKS)]
+    def _blocks(prints: np.ndarray) -> list[list[int]]:
+        return ((prints[:, None] >> _SHIFTS) & _MASKS).tolist()
 
     def matches(self, text: bytes, words: int) -> dict[int, float]:
         """The items that windows of ``text`` match, with the best similarity."""
         own, best = runs(text, words), {}
         at = np.flatnonzero(self.filter[(own & np.uint64(len(self.filter) - 1)).astype(np.int64)])
-        at = at[np.isin(own[at], self.known)]
+        if len(at):
+            at = at[self.known[np.searchsorted(self.known, own[at]) % len(self.known)] == own[at]]
         if not len(at):
             return best
         hits = np.zeros(len(own) + 1, np.int64)
@@ -92,13 +94,17 @@ class Items:
             # At the end of a text, and in a short one, windows are cut off.
             starts = np.arange(max(len(own) - int(np.ceil(self.threshold * size)) + 1, 0))
             ends = np.minimum(starts + size, len(own))
-            for start in starts[hits[ends] - hits[starts] >= self.threshold * size - 1e-9]:
-                window = own[start : start + size]
-                own_print = simhash(window)
-                near = {i for place in self._places(own_print, size) for i in self.index.get(place, ())}
+            starts = starts[hits[ends] - hits[starts] >= self.threshold * size - 1e-9]
+            if not len(starts):
+                continue
+            whole = starts[starts + size <= len(own)]
+            prints = [simhash(own[whole[:, None] + np.arange(size)])] + [simhash(own[start:])[None] for start in starts[len(whole) :]]
+            prints = np.concatenate(prints)
+            for start, own_print, blocks in zip(starts, prints, self._blocks(prints)):
+                near = {i for place in enumerate(blocks) for i in self.index.get((size, *place), ())}
                 for i in near:
-                    if bin(int(own_print ^ self.prints[i])).count("1") <= RADIUS:
-                        alike = similarity(window, self.runs[i])
+                    if np.bitwise_count(own_print ^ self.prints[i]) <= RADIUS:
+                        alike = similarity(own[start : start + size], self.runs[i])
                         if alike >= self.threshold and alike > best.get(i, 0):
                             best[i] = alike
         return {self.ids[i]: alike for i, alike in best.items()}
