@@ -60,13 +60,12 @@ def test_bucket_replacement_touches_only_given_buckets(spark):
     rows_in = spark.createDataFrame([(f"T{i}", i) for i in range(40)], "ticker STRING, v INT")
     store.overwrite_bucketed("gold.t", rows_in)
     one = rows_in.where(F.col("ticker") == "T3")
-    buckets = store.touched_buckets(one)
+    buckets = store.touched_buckets("gold.t", one)
     same_bucket = rows_in.where(ticker_bucket("ticker", store.buckets).isin(buckets))
     new = same_bucket.withColumn("v", F.when(F.col("ticker") == "T3", F.lit(-1)).otherwise(F.col("v")))
     out = store.replace_buckets("gold.t", new, buckets)
     want = rows_in.withColumn("v", F.when(F.col("ticker") == "T3", F.lit(-1)).otherwise(F.col("v")))
     assert rows(out) == rows(want)
-    # Emptying a bucket falls back to a full rewrite.
     out = store.replace_buckets("gold.t", same_bucket.where("false"), buckets)
     assert rows(out) == rows(want.join(same_bucket.select("ticker"), "ticker", "left_anti"))
 
@@ -80,6 +79,47 @@ def test_a_new_store_finds_registered_tables(spark):
     assert rows(again.read("attachtest.t")) == [("A", 1)]
 
 
+def test_a_table_keeps_its_own_number_of_buckets(spark):
+    store = TableStore.fresh(spark, "test-count", catalog=True, buckets=128)
+    data = spark.createDataFrame([(f"T{i}", i) for i in range(500)], "ticker STRING, v INT")
+    store.overwrite_bucketed("counttest.t", data)
+    before = store.read("counttest.t")
+    other = TableStore(spark, store.root, catalog=True)
+    new = spark.createDataFrame([("new", -1)], "ticker STRING, v INT")
+    for _ in range(2):
+        other.upsert_touched("counttest.t", new, lambda current: replace_histories(current, new))
+        want = sorted([*rows(data), ("new", -1)])
+        assert rows(other.read("counttest.t")) == want == rows(spark.table("counttest.t"))
+    assert rows(before) == rows(data)
+
+
+def test_a_stop_before_the_switch_leaves_the_old_rows(spark, monkeypatch):
+    store = TableStore.fresh(spark, "test-stop")
+    data = spark.createDataFrame([("A", 1), ("B", 2)], "ticker STRING, v INT")
+    store.overwrite_bucketed("gold.t", data)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            store.upsert_touched("gold.t", data, lambda current: current.where("false"))
+    assert rows(store.read("gold.t")) == rows(data)
+
+
+def test_empty_tables_can_be_written_and_read(spark):
+    store = TableStore.fresh(spark, "test-empty", catalog=True)
+    nothing = spark.createDataFrame([], "ticker STRING, v DECIMAL(20,2)")
+    for name, write in (("emptytest.a", store.overwrite), ("emptytest.b", store.overwrite_bucketed)):
+        write(name, nothing)
+        assert rows(store.read(name)) == rows(spark.table(name)) == []
+        assert store.read(name).schema == nothing.schema
+    store.append_once("emptytest.b", spark.createDataFrame([("A", None)], nothing.schema), "one")
+    store.append_once("emptytest.b", spark.createDataFrame([("A", None)], nothing.schema), "one")
+    assert rows(spark.table("emptytest.b")) == [("A", None)]
+
+
 def test_stores_with_other_roots_stay_apart(spark):
     first = TableStore.fresh(spark, "test-apart", catalog=True)
     first.overwrite_bucketed("aparttest.t", spark.createDataFrame([("A", 1)], "ticker STRING, v INT"))

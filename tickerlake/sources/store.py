@@ -1,45 +1,38 @@
 """Table store: named Parquet tables with overwrite and keyed upsert.
 
-Parquet has no ``MERGE``, so every change computes the new table as a
-DataFrame and writes it to a fresh folder; the store then points the table
-name at that folder (and, when asked, re-points a catalog table with
-``ALTER TABLE ... SET LOCATION``).  Writing before switching means a reader
-never sees a half-written table, a job that stops between the write and the
-switch leaves the old table intact, and a table can be rebuilt from itself.
-
-Tables keyed by ticker can instead be laid out in ticker hash buckets
-(partition folders).  A refresh that touches a few tickers then checkpoints
-the new content of their buckets and swaps only those folders with Spark's
-dynamic partition overwrite, so its cost follows the change, not the
-table.  The store assumes a single writer per table and keeps earlier
-versions.
+Parquet has no ``MERGE``, so every change computes new rows as a DataFrame
+and writes them to a new folder.  One small file for each table says what is
+current: the schema, the number of ticker buckets and the folders of each
+bucket.  Replacing that file is the switch, so a reader never sees half a
+table, a job that stops before the switch leaves the old rows, DataFrames
+read earlier keep working, and a new process finds the tables under the same
+root.
+
+Tables keyed by ticker can be laid out in hash buckets of tickers.  A refresh
+that touches a few tickers then writes only their buckets.  The store assumes
+a single writer for each table and keeps earlier folders.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for tables written by jobs.
-
-    This is the checkpoint folder the session names (``spark.checkpoint.dir``
-    or ``SparkContext.setCheckpointDir``), which on a cluster is a shared
-    filesystem; without one it is the session's warehouse folder.
-    """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """Shared folder for tables written by jobs: the checkpoint folder that
+    the session names (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``).  Only a local session may use its
+    warehouse folder instead."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 # Tables keyed by ticker can be laid out in this many hash buckets of
@@ -60,164 +53,185 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _plain_path(path: str) -> str:
-    """A path without a ``file:`` scheme and trailing slashes."""
-    p = path[len("file:"):] if path.startswith("file:") else path
-    while p.startswith("//"):
-        p = p[1:]
-    return p.rstrip("/")
+class _Files:
+    """Small text files and folder lists in any store that Hadoop reads."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.jvm, self.gateway = spark._jvm, spark.sparkContext._gateway
+        conf = spark._jsc.hadoopConfiguration()
+        self.system = self.path(root).getFileSystem(conf)
+        self.context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.system.getUri(), conf)
+
+    def path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(name)
+
+    def read(self, name: str) -> str | None:
+        if not self.system.exists(self.path(name)):
+            return None
+        stream = self.system.open(self.path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def replace(self, name: str, text: str) -> None:
+        """Write a new file and move it over ``name`` in one step."""
+        new = self.path(f"{name}.{uuid.uuid4().hex[:12]}")
+        stream = self.system.create(new)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        rename = self.jvm.org.apache.hadoop.fs.Options.Rename
+        how = self.gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        self.context.rename(new, self.path(name), how)
+
+    def folders(self, name: str) -> list[str]:
+        return [f.getPath().getName() for f in self.system.listStatus(self.path(name)) if f.isDirectory()]
 
 
 class TableStore:
     """Named tables under one root folder.
 
     ``seed`` points a name at an existing location (for example the tables
-    a previous system left); ``overwrite`` and ``replace`` write a new
-    version and switch the name to it.  ``catalog`` enables registration of
-    ``layer.table`` names in the session catalog.
+    a previous system left); ``overwrite`` and ``replace_buckets`` write new
+    rows and switch the name to them.  ``catalog`` also registers
+    ``layer.table`` names in the session catalog.  ``buckets`` is the number
+    of ticker buckets of new tables; size it so that a bucket stays a small
+    share of the table (thousands at 100 TB).  A table keeps its own number.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: bool = False, buckets: int = TICKER_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = catalog
-        # Number of ticker buckets of bucketed tables; size it so that a
-        # bucket stays a small share of the table (thousands at 100 TB).
         self.buckets = buckets
-        self._locations: dict[str, str] = {}
-        # Folders this store wrote itself; only these are ever changed in place.
-        self._made: set[str] = set()
+        self._files = _Files(spark, self.root)
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, catalog: bool = False, buckets: int = TICKER_BUCKETS) -> "TableStore":
         """A store in a new folder of the session's shared work root."""
         return cls(spark, f"{work_root(spark)}/tickerlake/{job}-{uuid.uuid4().hex[:12]}", catalog, buckets)
 
+    def _base(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/')}"
+
+    def _state(self, name: str) -> dict | None:
+        text = self._files.read(f"{self._base(name)}/current.json")
+        return json.loads(text) if text else None
+
+    def _switch(self, name: str, schema: str, buckets: int, folders: dict[str, list[str]]) -> DataFrame:
+        """Make ``folders`` (by bucket; one entry ``all`` without buckets)
+        the current content of ``name``."""
+        self._files.replace(f"{self._base(name)}/current.json", json.dumps({"schema": schema, "buckets": buckets, "folders": folders}))
+        if self.catalog and "." in name:
+            self._register(name)
+        return self.read(name)
+
     def exists(self, name: str) -> bool:
-        return self._attach(name)
+        return self._state(name) is not None
 
     def location(self, name: str) -> str:
-        self._attach(name)
-        return self._locations[name]
-
-    def _attach(self, name: str) -> bool:
-        """Know ``name``; a store with catalog registration picks up a table
-        registered by an earlier run (for example before a restart)."""
-        if name in self._locations:
-            return True
-        if not self.catalog or "." not in name or not self.spark.catalog.tableExists(name):
-            return False
-        qualified = ".".join(f"`{p}`" for p in name.split("."))
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-        found = [r[1] for r in rows if r[0] == "Location"]
-        # Only tables inside this store's root belong to it.
-        if not found or not _plain_path(found[0]).startswith(_plain_path(self.root) + "/"):
-            return False
-        self._locations[name] = found[0]
-        return True
+        """The folder of a table without buckets, else the table's own folder."""
+        return self._state(name)["folders"].get("all", [self._base(name)])[0]
 
     def seed(self, name: str, path: str) -> None:
         """Use the table at ``path`` as the current version of ``name``."""
-        self._locations[name] = path
-        self._register(name, path)
+        self._switch(name, self.spark.read.parquet(path).schema.json(), 0, {"all": [path]})
 
     def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        """Current rows of ``name``; for a bucketed table only the given
-        ticker buckets are read (partition pruning) when ``buckets`` is set."""
-        df = self.spark.read.parquet(self.location(name))
-        if BUCKET_COLUMN in df.columns:
-            if buckets is not None:
-                df = df.where(F.col(BUCKET_COLUMN).isin(buckets))
-            df = df.drop(BUCKET_COLUMN)
-        return df
+        """Current rows of ``name``; of a bucketed table only those of the
+        given ticker ``buckets``, if any are given."""
+        state = self._state(name)
+        schema, folders = StructType.fromJson(json.loads(state["schema"])), state["folders"]
+        chosen = folders.values() if buckets is None or "all" in folders else [folders.get(str(b), []) for b in buckets]
+        paths = [path for group in chosen for path in group]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def is_bucketed(self, name: str) -> bool:
-        """True when the current version of ``name`` is laid out in ticker
-        buckets (a schema lookup, no data is read)."""
-        return self.exists(name) and BUCKET_COLUMN in self.spark.read.parquet(self._locations[name]).columns
+        """True when the current version of ``name`` is laid out in ticker buckets."""
+        state = self._state(name)
+        return bool(state and state["buckets"])
+
+    def touched_buckets(self, name: str, tickers: DataFrame, key: str = "ticker") -> list[int]:
+        """The buckets of table ``name`` that hold ``tickers``."""
+        own = ticker_bucket(key, self._state(name)["buckets"])
+        return sorted(r[0] for r in tickers.select(own.alias("b")).distinct().collect())
 
-    def upsert_touched(self, name: str, touched: DataFrame, rebuild, key: str = "ticker") -> DataFrame:
+    def upsert_touched(self, name: str, touched: DataFrame, rebuild: Callable[[DataFrame], DataFrame], key: str = "ticker") -> DataFrame:
         """Apply ``rebuild`` to the rows of the buckets holding ``touched``
-        tickers and rewrite only those buckets.  ``rebuild(current)`` gets
+        tickers and write only those buckets.  ``rebuild(current)`` gets
         the current rows of those buckets (or the whole table when it is not
         bucketed yet, which is then written bucketed) and returns their
         complete new content."""
         if not self.is_bucketed(name):
             return self.overwrite_bucketed(name, rebuild(self.read(name)), key)
-        buckets = self.touched_buckets(touched, key)
-        return self.replace_buckets(name, rebuild(self.read(name, buckets)), buckets, key)
+        buckets = self.touched_buckets(name, touched, key)
+        return self.replace_buckets(name, rebuild(self.read(name, buckets)), buckets, key) if buckets else self.read(name)
+
+    def _write_buckets(self, df: DataFrame, folder: str, buckets: int, key: str) -> dict[str, str]:
+        """Write ``df`` by bucket and return the folder of each bucket with rows."""
+        placed = df.withColumn(BUCKET_COLUMN, ticker_bucket(key, buckets)).hint("rebalance", BUCKET_COLUMN)
+        placed.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(folder)
+        mark = f"{BUCKET_COLUMN}="
+        return {f.removeprefix(mark): f"{folder}/{f}" for f in self._files.folders(folder) if f.startswith(mark)}
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self._base(name)}/v-{uuid.uuid4().hex[:12]}"
 
     def overwrite_bucketed(self, name: str, df: DataFrame, key: str = "ticker") -> DataFrame:
         """Write ``df`` as a new version laid out in ticker hash buckets."""
-        self.overwrite(name, df.withColumn(BUCKET_COLUMN, ticker_bucket(key, self.buckets)), partition_by=(BUCKET_COLUMN,))
-        return self.read(name)
+        made = self._write_buckets(df, self._new_folder(name), self.buckets, key)
+        return self._switch(name, df.schema.json(), self.buckets, {b: [f] for b, f in made.items()})
 
     def replace_buckets(self, name: str, rows: DataFrame, buckets: list[int], key: str = "ticker") -> DataFrame:
-        """Replace the ticker ``buckets`` of a bucketed table in place.
-
-        ``rows`` must hold the complete new content of those buckets.  They
-        are checkpointed first (so the write does not read the folder it
-        replaces) and written with Spark's dynamic partition overwrite,
-        which swaps only those bucket folders; the other buckets are neither
-        read nor rewritten.  A bucket that would become empty cannot be
-        swapped that way, and a folder this store did not write is never
-        changed in place; in both cases the table is written anew.
-        """
-        staged = rows.withColumn(BUCKET_COLUMN, ticker_bucket(key, self.buckets)).checkpoint(eager=True)
-        present = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
-        if not set(buckets) <= present or self._locations[name] not in self._made:
-            others = [b for b in range(self.buckets) if b not in set(buckets)]
-            whole = self.read(name, others).unionByName(staged.drop(BUCKET_COLUMN))
-            return self.overwrite_bucketed(name, whole.checkpoint(eager=True), key)
-        (
-            staged.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(self._locations[name])
-        )
-        if self.catalog and self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
-        return self.read(name)
-
-    def touched_buckets(self, tickers: DataFrame, key: str = "ticker") -> list[int]:
-        """The buckets holding ``tickers`` (at most ``buckets`` values)."""
-        return sorted(r[0] for r in tickers.select(ticker_bucket(key, self.buckets).alias("b")).distinct().collect())
+        """Replace the ticker ``buckets`` of a bucketed table by ``rows``,
+        their complete new content.  Other buckets are neither read nor
+        written."""
+        state = self._state(name)
+        columns = StructType.fromJson(json.loads(state["schema"])).names
+        made = self._write_buckets(rows.select(*columns), self._new_folder(name), state["buckets"], key)
+        folders = {b: f for b, f in state["folders"].items() if int(b) not in set(buckets)} | {b: [f] for b, f in made.items()}
+        return self._switch(name, state["schema"], state["buckets"], folders)
+
+    def append_once(self, name: str, rows: DataFrame, label: str, key: str = "ticker") -> None:
+        """Add ``rows`` to a bucketed table, which is created if absent.
+
+        Rows of the same ``label`` are added only once, so a step repeated
+        after a failure changes nothing."""
+        state = self._state(name) or {"schema": rows.schema.json(), "buckets": self.buckets, "folders": {}}
+        folders, start = state["folders"], f"{self._base(name)}/{label}-"
+        if any(f.startswith(start) for group in folders.values() for f in group):
+            return
+        made = self._write_buckets(rows, f"{start}{uuid.uuid4().hex[:12]}", state["buckets"], key)
+        self._switch(name, state["schema"], state["buckets"], folders | {b: [*folders.get(b, []), f] for b, f in made.items()})
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it as read
         back from storage, which also cuts the lineage."""
-        path = f"{self.root}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            # Rebalance by the partition columns so each folder gets few,
-            # well-sized files; adaptive execution splits oversized ones.
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._made.add(path)
-        self._locations[name] = path
-        self._register(name, path)
-        return self.spark.read.parquet(path)
-
-    def _register(self, name: str, path: str) -> None:
-        if not self.catalog or "." not in name:
-            return
-        layer = name.split(".", 1)[0]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
-        qualified = ".".join(f"`{p}`" for p in name.split("."))
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-
-
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Name an existing Parquet location in the catalog unless the name is
-    taken, creating the namespace if absent."""
-    if "." in name:
+        path = self._new_folder(name)
+        df.write.mode("errorifexists").parquet(path)
+        return self._switch(name, df.schema.json(), 0, {"all": [path]})
+
+    def _register(self, name: str) -> None:
+        """Show the current rows under ``name`` in the catalog: as an external
+        table, or as a view over the folders of a table in buckets."""
+        state, spark = self._state(name), self.spark
+        schema = StructType.fromJson(json.loads(state["schema"]))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name.split('.', 1)[0]}`")
-    qualified = ".".join(f"`{p}`" for p in name.split("."))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
-
+        qualified = ".".join(f"`{p}`" for p in name.split("."))
+        if spark.catalog.tableExists(name):
+            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {qualified}")  # an external table's files stay
+        if "all" in state["folders"]:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{state['folders']['all'][0]}'")
+            return
+        # Folders of one write share their parent, where a filter prunes buckets.
+        by_write: dict[str, list[str]] = {}
+        for bucket, group in state["folders"].items():
+            for folder in group:
+                by_write.setdefault(folder.rsplit("/", 1)[0], []).append(bucket)
+        names = ", ".join(f"`{c}`" for c in schema.names)
+        parts = [f"SELECT {names} FROM parquet.`{folder}` WHERE {BUCKET_COLUMN} IN ({', '.join(own)})" for folder, own in by_write.items()]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        spark.sql(f"CREATE VIEW {qualified} AS {' UNION ALL '.join(parts) or f'SELECT {nothing} WHERE false'}")
