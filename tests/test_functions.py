@@ -65,3 +65,35 @@ def test_melt_dates_keeps_empty_cells(spark):
     got = sorted(tuple(r) for r in melt_dates(wide, ["ticker", "value_type"]).collect())
     assert got == [("AAA", "4. close", "2023-01-02", "10.0"), ("AAA", "4. close", "2023-01-03", None),
                    ("BBB", "4. close", "2023-01-02", None), ("BBB", "4. close", "2023-01-03", "20.0")]
+
+
+def test_decimal_mean_of_very_large_groups(spark):
+    from decimal import Decimal
+
+    row = spark.sql("SELECT CAST(20000000000.01 AS DECIMAL(30,2)) s, 20000000000L n, CAST(-0.01 AS DECIMAL(30,2)) t")
+    assert list(row.select(decimal_mean("s", "n"), decimal_mean("t", F.lit(20000))).first()) == [Decimal("1.000000"), Decimal("-0.000001")]
+
+
+def test_only_whole_json_objects_count(spark):
+    from tickerlake.sources.payloads import parse_replies, reply_outcome
+
+    bodies = {'{"a": 1} more': "unparsable", '{"a": 1} {"b": 2}': "unparsable", '{"a": 1}, {"b": 2}': "unparsable", '{"a": ': "unparsable", "[1]": "unparsable", "": "unparsable",
+              '{"Meta Data": "text"}': "notice", ' {"Meta Data": {"2. Symbol": "A"}} ': "partial", None: "transport_error"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body STRING")
+    assert {r.body: r.o for r in parse_replies(rows).select("body", reply_outcome().alias("o")).collect()} == bodies
+
+
+def test_quotes_and_line_breaks_stay_in_their_field(spark, tmp_path):
+    from tickerlake.sources.delimited import read_delimited
+
+    # An invented listing file.
+    (tmp_path / "list.csv").write_text('symbol,name,exchange,asset_type,ipo_date,delisting_date,status\nAB,"Foo ""Bar"" Inc, Ltd",NYSE,Stock,2001-01-01,null,Active\nCD,"Two\nlines",BATS,ETF,,null,Active\n')
+    assert [tuple(r)[:4] for r in read_delimited(spark, str(tmp_path / "list.csv")).collect()] == [("AB", 'Foo "Bar" Inc, Ltd', "NYSE", "Stock"), ("CD", "Two\nlines", "BATS", "ETF")]
+
+
+def test_tickers_without_readable_values_are_reconciled(spark):
+    from tickerlake.operators.refine import reconcile_bars
+
+    bars = spark.sql("SELECT 'A' ticker, DATE '2024-01-02' stock_date, 1 open, 1 close, 1 high, 1 low, 1 volume")
+    raw = spark.sql("SELECT 'A' ticker")
+    assert [tuple(r)[::2] for r in reconcile_bars(bars, bars.limit(0), raw).collect()] == [("A", "only_old")]

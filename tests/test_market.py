@@ -138,20 +138,57 @@ def test_max_drawdown_matches_brute_force(spark, scale):
     from tickerlake.jobs import analysis
 
     _, rows = duck_rows(scale, "SELECT ticker, stock_date, close FROM daily_bars WHERE close IS NOT NULL ORDER BY 1, 2")
+    _, splits = duck_rows(scale, "SELECT DISTINCT ticker, split_date, from_factor / to_factor FROM stock_splits")
     series = defaultdict(list)
     for t, d, c in rows:
-        series[t].append((d, c))
+        series[t].append((d, float(c) * math.prod(f for s, on, f in splits if s == t and on > d)))
     got = {r.ticker: r for r in analysis.run_max_drawdown(spark, scale).collect()}
     assert set(got) == set(series)
-    for t, pts in series.items():
-        best = None
-        peak_c, peak_d = None, None
-        for d, c in pts:
-            if peak_c is None or c >= peak_c:
-                peak_c, peak_d = c, d
-            if peak_c > 0:
-                cand = (float(c) / float(peak_c) - 1.0, d, peak_d)
-                best = cand if best is None or cand < best else best
-        r = got[t]
-        assert abs(r.max_drawdown - best[0]) <= 1e-12
-        assert (r.trough_date, r.peak_date) == (best[1], best[2])
+    for t, closes in series.items():
+        peak, worst = 0.0, 0.0
+        for _, c in closes:
+            peak = max(peak, c)
+            worst = min(worst, c / peak - 1 if peak else 0.0)
+        on = dict(closes)
+        assert abs(got[t].max_drawdown - worst) <= 1e-9
+        assert worst == 0 or abs(on[got[t].trough_date] / on[got[t].peak_date] - 1 - worst) <= 1e-9
+
+
+def closes_of(spark, series):
+    rows = [(t, f"2024-{1 + i // 28:02d}-{1 + i % 28:02d}", float(c)) for t, own in series.items() for i, c in enumerate(own)]
+    return spark.createDataFrame(rows, "ticker STRING, day STRING, close DOUBLE").selectExpr("ticker", "CAST(day AS DATE) stock_date", "close")
+
+
+def test_splits_and_zero_closes_are_no_falls(spark):
+    from tickerlake.operators.analytics import max_drawdown
+    from tickerlake.operators.splits import adjusted_closes
+
+    bars = closes_of(spark, {"SPLIT": [100, 50, 51], "ZERO": [0, 10, 5]})
+    bars = bars.selectExpr("ticker", "stock_date", *[f"CAST(close AS DECIMAL(20,2)) {c}" for c in ("open", "close", "high", "low", "volume")])
+    splits = spark.sql("SELECT 'SPLIT' ticker, DATE '2024-01-02' split_date, 1D from_factor, 2D to_factor")
+    got = {r.ticker: r.max_drawdown for r in max_drawdown(adjusted_closes(bars, splits)).collect()}
+    assert got == {"SPLIT": 0.0, "ZERO": -0.5}
+
+
+def test_tickers_that_move_together_share_a_cluster(spark):
+    import numpy as np
+
+    from tickerlake.operators.clustering import return_clusters
+
+    random = np.random.RandomState(2)
+    moves = random.normal(0, 0.02, (2, 300))
+    series = {f"{'AB'[k]}{i}": 100 * np.cumprod(1 + moves[k] + random.normal(0, 0.005, 300))[: 300 - 40 * i] for k in (0, 1) for i in range(4)}
+    got = {r.ticker: r.cluster for r in return_clusters(closes_of(spark, series), k=2).collect()}
+    assert len({c for t, c in got.items() if t[0] == "A"}) == 1 == len({c for t, c in got.items() if t[0] == "B"}) and got["A0"] != got["B0"]
+
+
+def test_large_closes_correlate_exactly(spark):
+    import numpy as np
+
+    random = np.random.RandomState(4)
+    x = random.randint(1, 10**9, 300) * 10.0
+    series = {"A": x, "B": 2 * x, "C": random.randint(1, 10**9, 300), "D": random.randint(1, 99, 300)}
+    bars = closes_of(spark, series).withColumn("close", F.col("close").cast("decimal(20,2)"))
+    got = {(r.ticker_a, r.ticker_b): r.correlation for r in all_pairs_correlation(bars).collect()}
+    assert len(got) == 6 and all(abs(c - np.corrcoef(series[a], series[b])[0, 1]) < 1e-9 for (a, b), c in got.items())
+

@@ -29,11 +29,13 @@ def parse_reply(body) -> Column:
     return F.from_json(b, REPLY_JSON_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
 
 
-def is_json_object(body, parsed) -> Column:
-    """True when ``body`` is a complete JSON object."""
+def is_json_object(body) -> Column:
+    """True when ``body`` is one complete JSON object with nothing after it,
+    whatever its sections hold.  As the only element of an array it must
+    give an array of one."""
     b = F.col(body) if isinstance(body, str) else body
-    p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return b.isNotNull() & p.isNotNull() & p[CORRUPT_FIELD].isNull() & F.json_object_keys(b).isNotNull()
+    alone = F.size(F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(b.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def last_wins_entries(map_col) -> Column:

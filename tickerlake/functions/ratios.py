@@ -3,6 +3,8 @@ and decimal means rounded half up."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,12 +40,15 @@ def simple_return(previous, current) -> Column:
 
 
 def decimal_mean(total, count, type_: str = MEAN_TYPE) -> Column:
-    """total / count rounded half up to the scale of ``type_``.
+    """total / count rounded half up (away from zero) to the scale of
+    ``type_``; NULL when ``count`` is zero or NULL.
 
-    The quotient is taken at scale 13 before the final rounding, which makes
-    the result the exactly rounded mean for groups of up to ten million
-    values; NULL when ``count`` is zero or NULL.
+    ``total`` has two decimals.  The division is done in whole numbers, so
+    the result is exact for groups of any size.
     """
-    num = _col(total).cast("decimal(26,2)")
-    den = _col(count).cast("decimal(10,0)")
-    return F.when(den > 0, (num / den).cast(type_))
+    scale = int(type_.rstrip(")").split(",")[1])
+    cents = (_col(total).cast("decimal(30,2)") * 100).cast("decimal(32,0)")
+    n = _col(count).cast("decimal(20,0)")
+    half = F.when(cents < 0, -n).otherwise(n)
+    units = F.call_function("div", cents * F.lit(Decimal(2 * 10 ** (scale - 2))) + half, n * 2)
+    return F.when(n > 0, (units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(type_))

@@ -18,6 +18,7 @@ from tickerlake.plans.gold import gold_values
 PAIR_A = "Quorvex Systems Inc"
 PAIR_B = "Bellamont Foods Corp"
 PERIOD = ("2023-01-01", "2023-12-31")
+from tickerlake.operators.splits import adjusted_closes
 
 
 def named_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,4 +154,5 @@ def run_gold_values_global_order(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: deepest fall of close from its running peak."""
-    return analytics.max_drawdown(Tables(spark, data_dir).bars())
+    t = Tables(spark, data_dir)
+    return analytics.max_drawdown(adjusted_closes(t.bars(), t.splits()))

@@ -50,7 +50,8 @@ def run_all_pairs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_return_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers grouped into eight clusters of alike monthly returns."""
+    """Tickers grouped into eight clusters of alike daily returns."""
     from tickerlake.operators.clustering import return_clusters
 
-    return return_clusters(Tables(spark, data_dir).bars(), k=8)
+    t = Tables(spark, data_dir)
+    return return_clusters(splits.adjusted_closes(t.bars(), t.splits()), k=8)

@@ -143,7 +143,7 @@ SELECT b.* FROM daily_bars b WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.ticker =
 
 BARS_RAW_RECONCILE_SQL = f"""
 WITH n AS ({LEADING_DATES_TRIM_SQL}),
-common AS (SELECT DISTINCT ticker FROM daily_bars INTERSECT SELECT DISTINCT ticker FROM n),
+common AS (SELECT DISTINCT ticker FROM daily_bars INTERSECT SELECT DISTINCT ticker FROM ticker_values),
 o AS (SELECT * FROM daily_bars WHERE ticker IN (SELECT ticker FROM common)),
 nn AS (SELECT * FROM n WHERE ticker IN (SELECT ticker FROM common))
 SELECT coalesce(o.ticker, nn.ticker) AS ticker, coalesce(o.stock_date, nn.stock_date) AS stock_date,

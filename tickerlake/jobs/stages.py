@@ -151,4 +151,4 @@ def run_bars_raw_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     from tickerlake.operators.refine import reconcile_bars
 
-    return reconcile_bars(t.bars(), bars_from_long(t.values()))
+    return reconcile_bars(t.bars(), bars_from_long(t.values()), t.values())

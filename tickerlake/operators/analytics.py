@@ -202,22 +202,23 @@ def exchange_year_activity(with_exchange: DataFrame) -> DataFrame:
     )
 
 
-def max_drawdown(bars: DataFrame) -> DataFrame:
+def max_drawdown(closes: DataFrame) -> DataFrame:
     """Per ticker with a close: the deepest fall of close below its running
     peak, as a fraction (close / peak - 1, 0 when it never fell), with the
     trough day (the earliest, when several are equal) and the latest day on
     which the peak before it was reached.
 
-    The running peak is a per-ticker window with an unbounded-preceding
+    ``closes`` (ticker, stock_date, close) should be adjusted for splits,
+    which are no falls.  The running peak is a per-ticker window with an unbounded-preceding
     frame, linear in the number of bars.
     """
     w = Window.partitionBy("ticker").orderBy("stock_date")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closes = bars.where(F.col("close").isNotNull()).select("ticker", "stock_date", "close")
+    closes = closes.where(F.col("close").isNotNull()).select("ticker", "stock_date", "close")
     peak = F.max(F.struct("close", F.col("stock_date").alias("d"))).over(run)
     marked = closes.withColumn("_peak", peak)
     marked = marked.withColumn(
-        "_dd", F.when(F.col("_peak")["close"] > 0, F.col("close").cast("double") / F.col("_peak")["close"].cast("double") - 1.0)
+        "_dd", F.when(F.col("_peak")["close"] > 0, F.col("close").cast("double") / F.col("_peak")["close"].cast("double") - 1.0).otherwise(0.0)
     )
     worst = F.min(F.struct(F.col("_dd"), F.col("stock_date"), F.col("_peak")["d"].alias("peak_date")))
     out = marked.groupBy("ticker").agg(worst.alias("_w"))

@@ -43,11 +43,11 @@ def bars_from_long(long: DataFrame, keep_first: bool = False) -> DataFrame:
     return trim_leading(pivot_bars(long), keep_first)
 
 
-def reconcile_bars(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """Per (ticker, stock_date) of the tickers present on both sides, where
-    the two bar sets differ: ``only_old``, ``only_new`` or ``changed`` (any
+def reconcile_bars(old_bars: DataFrame, new_bars: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per (ticker, stock_date) of the tickers that have both old bars and
+    ``raw`` rows (which may give no new bars), where the two bar sets differ: ``only_old``, ``only_new`` or ``changed`` (any
     measure differs, NULLs equal to each other)."""
-    common = old_bars.select("ticker").distinct().join(new_bars.select("ticker").distinct(), "ticker")
+    common = old_bars.select("ticker").distinct().join(raw.select("ticker").distinct(), "ticker")
     old = old_bars.join(common, "ticker", "left_semi").select(
         "ticker", "stock_date", *[F.col(m).alias(f"_o_{m}") for m in ("open", "close", "high", "low", "volume")],
         F.lit(True).alias("_in_old"),

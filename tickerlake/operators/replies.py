@@ -14,20 +14,20 @@ def reply_status(payloads: DataFrame) -> DataFrame:
     """(fetch_id, ticker, status) per distinct reply: active with both
     sections, inactive for a JSON object missing either, reject when the
     body is NULL or not a JSON object."""
-    p = parse_replies(distinct_replies(payloads))
+    p = parse_replies(payloads)
     status = (
         F.when(F.col("has_meta") & F.col("has_series"), F.lit("active"))
         .when(F.col("is_object"), F.lit("inactive"))
         .otherwise(F.lit("reject"))
     )
-    return p.select("fetch_id", "ticker", status.alias("status"))
+    return p.select("fetch_id", "ticker", status.alias("status")).dropDuplicates(["fetch_id"])
 
 
 def reply_rejects(payloads: DataFrame) -> DataFrame:
     """Distinct replies that are not a JSON object with both sections, with
     the reason: transport_error, unparsable, notice, no_metadata or
     no_series."""
-    p = parse_replies(distinct_replies(payloads))
+    p = parse_replies(payloads)
     reason = (
         F.when(F.col("body").isNull(), F.lit("transport_error"))
         .when(~F.col("is_object"), F.lit("unparsable"))
@@ -35,7 +35,7 @@ def reply_rejects(payloads: DataFrame) -> DataFrame:
         .when(~F.col("has_meta"), F.lit("no_metadata"))
         .when(~F.col("has_series"), F.lit("no_series"))
     )
-    return p.select("fetch_id", "ticker", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return p.select("fetch_id", "ticker", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull()).dropDuplicates(["fetch_id"])
 
 
 def fetch_status(listing: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the parsed reply ``_reply`` and the flags ``is_object``,
     ``has_meta`` and ``has_series``."""
     parsed = replies.withColumn("_reply", parse_reply("body"))
-    obj = is_json_object("body", "_reply")
+    obj = is_json_object("body")
     return parsed.withColumns(
         {
             "is_object": obj,
