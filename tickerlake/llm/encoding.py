@@ -12,14 +12,37 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-# A NUL marks the cuts below, so texts that hold one are encoded whole too.
-UNSAFE = re.compile(r"\s\s|^\s|\s$|\0")
 # Words remembered by a worker; beyond this it starts anew to bound its memory.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
+# A word of Latin letters, where its letters end in any case, and signs after it.
+SIMPLE = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?#$%&*|]*)")
+# Stands for the ids of what can't be cut off; joining it with bytes fails.
+TOGETHER = 0
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level models use for each byte: printable bytes
+    stand for themselves, the others follow from code point 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class Words(dict):
+    """Ids by word; a word that is missing is learned."""
+
+    def __init__(self, known: dict[str, bytes | int], learn: Callable[[str], bytes | int]):
+        super().__init__(known)
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes | int:
+        ids = self[word] = self.learn(word)
+        return ids
 
 
 class Encoder:
@@ -30,48 +53,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         parts = json.loads(spec)
         before = parts.get("pre_tokenizer") or {}
-        self.by_word = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts.get("normalizer")
-        line_break = self._whole("\n")
-        self.by_word = self.by_word and len(line_break) == 1
-        self.line_break = line_break[0] if self.by_word else None
-        self.known: dict[str, bytes] = {}
+        plain = parts["model"].get("type") == "BPE" and not parts["model"].get("dropout") and not parts.get("normalizer")
+        self.by_word = plain and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self._forget()
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _forget(self) -> None:
-        self.known = {"": b""} | ({"\n": np.array([self.line_break], dtype="<u4").tobytes()} if self.by_word else {})
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as lines of one text and cut its ids at the line breaks."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self._forget()
-        ids = self._whole("\n".join(words))
-        lines = np.split(ids, np.flatnonzero(ids == self.line_break))
-        if len(lines) != len(words):
-            lines = [self._whole(w) for w in words]
-        else:
-            lines[1:] = [line[1:] for line in lines[1:]]
-        self.known.update(zip(words, (line.tobytes() for line in lines)))
+        # An empty word or a lone space shows that white space stands together.
+        self.known = Words({"": TOGETHER, " ": TOGETHER, "\n": self._whole("\n")}, self._learn)
+
+    def _learn(self, word: str) -> bytes | int:
+        """The ids of a new word, of its letters and its signs apart."""
+        simple = SIMPLE.fullmatch(word)
+        if not simple:
+            return TOGETHER if re.search(r"\s", word[1:] if word[0] == " " else word) else self._whole(word)
+        if simple[2]:
+            # Signs alone aren't simple, so they are encoded whole.
+            return self.known[simple[1]] + self.known[simple[2]]
+        found = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return np.array([t.id for t in found], dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not self.by_word or UNSAFE.search(text):
-            return self._whole(text).tobytes()
+        if not self.by_word or "\0" in text:
+            return self._whole(text)
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
         words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-        found = list(map(self.known.get, words))
-        if None in found:
-            new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
-            self._learn(new)
-            # A fresh start may have dropped words found above.
-            lost = list(dict.fromkeys(w for w in words if w not in self.known))
-            if lost:
-                self._learn(lost)
-            found = [self.known[w] if w in self.known else self._whole(w).tobytes() for w in words]
-        return b"".join(found)
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except TypeError:
+            return self._whole(text)
 
 
 @lru_cache(maxsize=2)
