@@ -8,10 +8,11 @@ returns the table it is about.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.jobs.inputs import Tables
 from tickerlake.operators.refine import bars_from_long, first_observed_dates
-from tickerlake.operators.reshape import align_dates, pivot_bars
+from tickerlake.operators.reshape import align_dates, melt_dates, pivot_bars
 from tickerlake.operators.upsert import replace_histories, upsert
 from tickerlake.plans import bronze, gold, silver
 from tickerlake.schemas import BAR_COLUMNS
@@ -92,6 +93,14 @@ def run_batch_dates_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_dates(Tables(spark, data_dir).values())
 
 
+def run_wide_dates_melt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide matrix of a load, one column ``d_YYYY_MM_DD`` for each day,
+    as raw long rows; empty cells stay as NULL values."""
+    long = melt_dates(Tables(spark, data_dir).read("wide_values"), ["ticker", "value_type"])
+    day = F.translate(F.substring("variable", 3, 10), "_", "-")
+    return long.select("ticker", "value_type", day.alias("variable"), "value")
+
+
 def run_silver_values_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars from the raw long rows upserted into the bars table."""
     t = Tables(spark, data_dir)
