@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections.abc import Callable, Iterator
 
@@ -14,6 +15,16 @@ from pyspark.sql.types import StructType
 SLICE_ROWS = 500
 
 
+def find_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where the
+    driver has it.  Other machines get it with ``--py-files`` or an install."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str, fn: Callable[[list[bytes]], list[pa.Array]]) -> DataFrame:
     """The columns ``keep`` of ``docs`` and the columns ``fields`` (a DDL
     string) that ``fn`` makes from the texts.
@@ -21,6 +32,7 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str, fn: Call
     ``fn`` gets whole texts as UTF-8 bytes, a NULL text as empty bytes, and
     returns one Arrow array for each field.
     """
+    find_library(docs.sparkSession)
     schema = StructType([docs.schema[c] for c in keep] + StructType.fromDDL(fields).fields)
     names = schema.names
 
@@ -40,6 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without one gets a temporary folder; a cluster must name
     its folder in ``spark.checkpoint.dir``.
     """
+    find_library(spark)
     context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerlake.llm.batches import find_library
 from tickerlake.llm.encoding import encoder
 
 # A segment ends with the document that reaches this many tokens.
@@ -77,6 +78,7 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, doc_id: str = "do
     follow each other in an order that depends on their texts alone.  An
     empty table gives files without segments.
     """
+    find_library(docs.sparkSession)
     code = docs.sparkSession.sparkContext.broadcast(spec)
     id_field = docs.schema[doc_id]
     schema = StructType.fromDDL("part int, segment int, n_tokens long, ids array<%s>, ends array<long>, levels array<struct<chunks: binary, more: binary, ranks: binary>>" % id_field.dataType.simpleString())
@@ -112,6 +114,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """For each document of the files: ``doc_id``, ``start`` (ids of all
     documents before it), ``n_tokens`` with the end id, and ``ids_crc32``,
     the checksum of its ids as little-endian unsigned 32-bit integers."""
+    find_library(spark)
     files = spark.read.parquet(folder)
     id_type = files.schema["ids"].dataType.elementType.simpleString()
     schema = StructType.fromDDL(f"part int, segment int, doc_id {id_type}, offset long, n_tokens long, ids_crc32 long")
