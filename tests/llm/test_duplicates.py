@@ -67,6 +67,18 @@ def test_near_duplicates_in_a_group_of_differing_copies(spark, monkeypatch):
         assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == expected
 
 
+def test_near_duplicates_among_texts_with_a_common_part(spark):
+    """Pairs are found although most texts that share keys with them are no duplicates."""
+    common, rows = [f"c{i}" for i in range(125)], []
+    for i in range(1500):
+        own = common + [f"t{i}w{k}" for k in range(75)]
+        rows.append((i, " ".join(own), None, None))
+        if i % 5 == 0:
+            rows.append((10_000 + i, " ".join(own[:-35]), None, None))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert got == {i: i % 10_000 for i, *_ in rows}
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark, odd):
     docs = read_table(spark, odd, "documents")
     assert near_duplicates(docs).count() == docs.count()
