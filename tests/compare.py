@@ -15,7 +15,9 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs.analysis import exchange_bars
 from tickerlake.jobs.inputs import Tables
-from tickerlake.operators import sketches, splits
+from tickerlake.operators import performance, sketches, splits
+from tickerlake.operators.names import ticker_exchanges
 
 
 def run_split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,38 @@ def run_return_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     return return_clusters(splits.adjusted_closes(t.bars(), t.splits()), k=8)
+
+
+def run_price_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of trading days to fetch again, per ticker."""
+    return performance.price_history_gaps(Tables(spark, data_dir).bars())
+
+
+def run_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: how its daily returns follow the market's."""
+    t = Tables(spark, data_dir)
+    return performance.market_beta(t.bars(), t.splits())
+
+
+def run_exchange_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and month: volume-weighted mean of monthly returns."""
+    t = Tables(spark, data_dir)
+    return performance.exchange_monthly_returns(t.bars(), t.splits(), ticker_exchanges(t.listing(), t.metadata()))
+
+
+def run_crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: the return of a moving-average rule beside plain holding."""
+    t = Tables(spark, data_dir)
+    return performance.crossover_backtest(t.bars(), t.splits())
+
+
+def run_total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: return over its raw history with and without dividends."""
+    t = Tables(spark, data_dir)
+    return performance.total_returns(t.values(), t.splits())
+
+
+def run_split_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices move around splits once the split itself is taken out."""
+    t = Tables(spark, data_dir)
+    return performance.split_event_study(t.bars(), t.splits())

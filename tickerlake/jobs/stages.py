@@ -16,7 +16,7 @@ from tickerlake.operators.reshape import align_dates, melt_dates, pivot_bars
 from tickerlake.operators.upsert import replace_histories, upsert
 from tickerlake.plans import bronze, gold, silver
 from tickerlake.schemas import BAR_COLUMNS
-from tickerlake.sources.store import TableStore
+from tickerlake.sources.store import TableStore, materialize
 
 
 def _store(spark: SparkSession, t: Tables, job: str, *tables: tuple[str, str]) -> TableStore:
@@ -134,6 +134,28 @@ def run_changed_tickers_gold_refresh(spark: SparkSession, data_dir: str) -> Data
     return gold.refresh_gold_for_changed(store, old_bars, new_bars, t.listing(), t.metadata())
 
 
+def run_gold_incremental_after_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw histories of the fetched tickers, then their bars and
+    indicator rows; returns the indicator table."""
+    t = Tables(spark, data_dir)
+    store = _store(spark, t, "gold_after_load", (bronze.VALUES_TABLE, "ticker_values"), (silver.BARS_TABLE, "daily_bars"))
+    gold.refresh_gold(store, t.bars(), t.listing(), t.metadata())
+    new = materialize(bronze.latest_usable_histories(t.payloads()))
+    store.upsert_touched(bronze.VALUES_TABLE, new.select("ticker").distinct(), lambda current: replace_histories(current, new))
+    return gold.refresh_loaded(store, new, t.listing())
+
+
+def run_rebuild_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tables built anew from the landed replies alone; returns the
+    indicator table."""
+    t = Tables(spark, data_dir)
+    store = TableStore.fresh(spark, "rebuild_from_replies", catalog=True)
+    load = bronze.rebuild_bronze(store, t.payloads())
+    bars = silver.refresh_bars(store, load.values)
+    silver.refresh_dimension(store, load.metadata, t.listing())
+    return gold.refresh_gold(store, bars, t.listing(), load.metadata)
+
+
 def run_daily_refresh_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled refresh: next raw batch, bars, ticker dimension and
     indicators, in order; returns the indicator table."""

@@ -65,12 +65,12 @@ def revision_diff(payloads: DataFrame) -> DataFrame:
     The two replies are chosen on narrow key columns; only they are parsed
     and exploded again.
     """
-    flags = parse_replies(distinct_replies(payloads)).where("has_series").select("ticker", "fetched_at", "fetch_id")
+    flags = parse_replies(payloads).where("has_series").select("ticker", "fetched_at", "fetch_id").distinct()
     w = Window.partitionBy("ticker").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
     ranked = flags.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 2)
     pairs = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker"))).where(F.col("_n") == 2)
     chosen = pairs.select("fetch_id", "_rank")
-    bodies = distinct_replies(payloads).join(chosen, "fetch_id")
+    bodies = distinct_replies(payloads.join(chosen, "fetch_id"))
     obs = explode_series(parse_replies(bodies), keep=("ticker", "_rank"))
     new = obs.where(F.col("_rank") == 1).select("ticker", "variable", "value_type", F.col("value").alias("new_value"), F.lit(True).alias("_in_new"))
     old = obs.where(F.col("_rank") == 2).select("ticker", "variable", "value_type", F.col("value").alias("old_value"), F.lit(True).alias("_in_old"))

@@ -17,20 +17,11 @@ def explode_series(parsed: DataFrame, keep: tuple[str, ...] = ("fetch_id", "tick
     one JSON object counts once, at its last occurrence.  Replies without a
     series give no rows.
 
-    A series rarely repeats a date key, so replies without repeats are
-    exploded as they are; only the rows of replies with repeats go through
-    an aggregate that keeps each date's last occurrence.
+    Only a series that repeats a date key is searched for last occurrences.
     """
     series = F.col("_reply")[SERIES_SECTION]
-    flagged = parsed.select(*keep, series.alias("_s")).withColumn("_dup", has_repeated_keys("_s"))
-    days = flagged.select(*keep, "_dup", F.posexplode("_s").alias("_pos", "variable", "_fields"))
-    clean = days.where(~F.col("_dup")).drop("_dup", "_pos")
-    repeated = (
-        days.where(F.col("_dup"))
-        .groupBy(*keep, "variable")
-        .agg(F.max_by("_fields", "_pos").alias("_fields"))
-    )
-    days = clean.unionByName(repeated)
+    entries = F.when(has_repeated_keys(series), last_wins_entries(series)).otherwise(F.map_entries(series))
+    days = parsed.select(*keep, F.explode(entries).alias("_d")).select(*keep, F.col("_d")["key"].alias("variable"), F.col("_d")["value"].alias("_fields"))
     fields = days.select(*keep, "variable", F.explode(last_wins_entries("_fields")).alias("_f"))
     return fields.select(
         *keep,
@@ -42,20 +33,10 @@ def explode_series(parsed: DataFrame, keep: tuple[str, ...] = ("fetch_id", "tick
 
 def flatten_metadata(parsed: DataFrame, keep: tuple[str, ...] = ("fetch_id", "ticker")) -> DataFrame:
     """The five metadata fields of each reply as named text columns (NULL
-    when a key or the whole section is absent)."""
-    meta = F.col("_reply")[META_SECTION]
-    return parsed.select(*keep, *[meta[key].alias(col) for key, col in META_FIELDS.items()])
-
-
-def classify_status(parsed: DataFrame) -> DataFrame:
-    """Add ``status``: active when the reply holds both sections, inactive
-    when it is a JSON object missing either, reject otherwise."""
-    return parsed.withColumn(
-        "status",
-        F.when(F.col("has_meta") & F.col("has_series"), F.lit("active"))
-        .when(F.col("is_object"), F.lit("inactive"))
-        .otherwise(F.lit("reject")),
-    )
+    when a key or the whole section is absent).  A repeated key counts at its
+    last occurrence."""
+    found = parsed.select(*keep, F.map_from_entries(last_wins_entries(F.col("_reply")[META_SECTION])).alias("_meta"))
+    return found.select(*keep, *[F.col("_meta")[key].alias(col) for key, col in META_FIELDS.items()])
 
 
 def align_dates(long: DataFrame, batch_col: str | None = None) -> DataFrame:

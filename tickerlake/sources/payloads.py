@@ -15,8 +15,13 @@ from tickerlake.schemas import META_SECTION, SERIES_SECTION
 
 
 def distinct_replies(payloads: DataFrame) -> DataFrame:
-    """One row per fetch_id; replies landed twice are identical copies."""
-    return payloads.dropDuplicates(["fetch_id"])
+    """One row per fetch_id; replies landed twice are identical copies.
+
+    Bodies are large, so the repeated ids are found without them and only
+    the replies that landed more than once are grouped."""
+    repeated = payloads.groupBy("fetch_id").count().where("count > 1").select("fetch_id")
+    once = payloads.join(repeated, "fetch_id", "left_anti")
+    return once.unionByName(payloads.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -46,13 +51,14 @@ def latest_per_ticker(replies: DataFrame, among: DataFrame | None = None) -> Dat
     chosen = cands.groupBy("ticker").agg(
         F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")
     )
-    return replies.join(chosen, ["ticker", "fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
+    return distinct_replies(replies).join(chosen, ["ticker", "fetch_id"], "left_semi")
 
 
-def usable_replies(payloads: DataFrame) -> DataFrame:
-    """Distinct replies whose body is a JSON object with a daily series,
-    parsed."""
-    return parse_replies(distinct_replies(payloads)).where("has_series")
+def latest_usable(payloads: DataFrame) -> DataFrame:
+    """The latest reply of each ticker that is a JSON object with a daily
+    series, parsed."""
+    usable = parse_replies(payloads).where("has_series").select("ticker", "fetched_at", "fetch_id")
+    return parse_replies(latest_per_ticker(payloads, among=usable))
 
 
 def reply_outcome() -> F.Column:
