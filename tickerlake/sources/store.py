@@ -88,6 +88,9 @@ class _Files:
     def folders(self, name: str) -> list[str]:
         return [f.getPath().getName() for f in self.system.listStatus(self.path(name)) if f.isDirectory()]
 
+    def empty_files(self, name: str) -> list[str]:
+        return [f.getPath().toString() for f in self.system.listStatus(self.path(name)) if not f.getLen() and f.isFile()]
+
 
 class TableStore:
     """Named tables under one root folder.
@@ -193,6 +196,11 @@ class TableStore:
         folders = {b: f for b, f in state["folders"].items() if int(b) not in set(buckets)} | {b: [f] for b, f in made.items()}
         return self._switch(name, state["schema"], state["buckets"], folders)
 
+    def empty_files(self, folder: str) -> DataFrame:
+        """``path`` of the files in ``folder`` without content, which Spark's
+        own readers pass over."""
+        return self.spark.createDataFrame([(f,) for f in self._files.empty_files(folder)], "path STRING")
+
     def append_once(self, name: str, rows: DataFrame, label: str, key: str = "ticker") -> None:
         """Add ``rows`` to a bucketed table, which is created if absent.
 
