@@ -6,7 +6,7 @@ import numpy as np
 
 from tests.llm import plain
 from tickerlake.llm.boosting import fit
-from tickerlake.llm.decontamination import contaminated
+from tickerlake.llm.decontamination import Items, contaminated
 from tickerlake.llm.licenses import license_scan
 from tickerlake.llm.mixing import apportion, mix_sources
 from tickerlake.llm.quality import fit_quality, quality_scores
@@ -53,6 +53,14 @@ def test_items_are_found_wherever_they_stand(spark):
     assert all(r.matches == [] for r in contaminated(docs, items.limit(0), ["doc_id"]).collect())
 
 
+def test_windows_are_fingerprinted_in_steps(monkeypatch):
+    item = " ".join(f"word{i}" for i in range(30)).encode()
+    items, text = Items([(5, item)], 5, 0.8), b" ".join([item] * 40)
+    whole = items.matches(text, 5)
+    monkeypatch.setattr("tickerlake.llm.decontamination.WINDOW_SHINGLES", 64)
+    assert items.matches(text, 5) == whole == {5: 1.0}
+
+
 def test_a_large_benchmark_takes_several_passes(spark, monkeypatch):
     texts = [" ".join(f"w{k}x{i}" for i in range(12)) for k in range(5)]
     docs = spark.createDataFrame(list(enumerate([" ".join(texts), texts[3], "none"])), "doc_id long, text string")

@@ -27,6 +27,8 @@ from tickerlake.llm.batches import keep, map_texts
 RADIUS = 20
 # Words of the items that one pass over the documents looks for.
 PASS_WORDS = 2_000_000
+# Shingles of windows that are fingerprinted at a time, half a KB each.
+WINDOW_SHINGLES = 1 << 16
 
 _MIX = (np.random.RandomState(11).randint(1, 1 << 62, 16).astype(np.uint64) * np.uint64(2)) + np.uint64(1)
 # ASCII signs count as white space.
@@ -98,8 +100,9 @@ class Items:
             if not len(starts):
                 continue
             whole = starts[starts + size <= len(own)]
-            prints = [simhash(own[whole[:, None] + np.arange(size)])] + [simhash(own[start:])[None] for start in starts[len(whole) :]]
-            prints = np.concatenate(prints)
+            step = max(WINDOW_SHINGLES // size, 1)
+            prints = [simhash(own[whole[at : at + step, None] + np.arange(size)]) for at in range(0, len(whole), step)]
+            prints = np.concatenate(prints + [simhash(own[start:])[None] for start in starts[len(whole) :]])
             for start, own_print, blocks in zip(starts, prints, self._blocks(prints)):
                 near = {i for place in enumerate(blocks) for i in self.index.get((size, *place), ())}
                 for i in near:

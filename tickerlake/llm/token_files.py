@@ -131,7 +131,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([part.as_py()] * n, pa.int32()), pa.array([segment.as_py()] * n, pa.int32()), ids.values, pa.array(starts), pa.array(stops - starts), pa.array(sums, pa.int64())], names=schema.names)
 
     rows = files.select("part", "segment", "ids", "ends", "levels").mapInArrow(documents, schema)
-    # Only one number for each segment goes through the running sum.
-    before = F.sum("n_tokens").over(Window.orderBy("part", "segment")) - F.col("n_tokens")
-    starts = files.select("part", "segment", "n_tokens").select("part", "segment", before.alias("before"))
-    return rows.join(starts, ["part", "segment"]).select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+    # Running sums over the segments of each file part, and over the parts.
+    segments, segment = files.select("part", "segment", "n_tokens"), Window.partitionBy("part").orderBy("segment")
+    parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("_all"))
+    parts = parts.select("part", (F.sum("_all").over(Window.orderBy("part")) - F.col("_all")).alias("_before"))
+    starts = segments.withColumn("_within", F.sum("n_tokens").over(segment) - F.col("n_tokens")).drop("n_tokens").join(parts, "part")
+    start = F.col("_before") + F.col("_within") + F.col("offset")
+    return rows.join(starts, ["part", "segment"]).select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
