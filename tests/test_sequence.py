@@ -5,9 +5,24 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.indicators import daily_changes, lagged_returns, moving_averages, moving_averages_global
+from tickerlake.operators.sequence import totals_before
 from tickerlake.schemas import MA_FRAMES
 
 
+def test_totals_before_over_many_ranges(spark):
+    rows = [(None, 5)] + [(f"k{i:04d}", i % 7) for i in range(3000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = totals_before(spark.createDataFrame(rows, "k STRING, n LONG").repartition(5), "k", "n", "before").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    total, want = 0, []
+    for k, n in rows:
+        want.append((k, n, total))
+        total += n
+    assert sorted(map(tuple, got), key=lambda r: (r[0] is not None, r[0])) == want
+
+
 @pytest.fixture(scope="module")
 def named(spark):
     # Made-up bars: three names over several days, one NULL name shared by

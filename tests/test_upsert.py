@@ -4,6 +4,7 @@ import pytest
 
 from tickerlake.operators.upsert import ConflictingKeysError, replace_histories, upsert
 from tickerlake.plans.silver import upsert_bars
+from tickerlake.jobs.stages import stored_tables
 from tickerlake.sources.store import TableStore
 
 
@@ -125,3 +126,22 @@ def test_stores_with_other_roots_stay_apart(spark):
     first.overwrite_bucketed("aparttest.t", spark.createDataFrame([("A", 1)], "ticker STRING, v INT"))
     other = TableStore.fresh(spark, "test-apart", catalog=True)
     assert not other.exists("aparttest.t")
+
+
+def test_a_new_session_opens_all_tables_by_name(spark):
+    store = TableStore.fresh(spark, "opened", buckets=4)
+    rows = spark.createDataFrame([("A", 1), ("A", 1), (None, 2)], "ticker STRING, n INT")
+    store.overwrite_bucketed("opened.placed", rows)
+    store.overwrite_bucketed("opened.nothing", rows.limit(0))
+    store.overwrite("opened.other", rows.select("n"))
+    for _ in range(2):
+        got = {tuple(r) for r in stored_tables(spark.newSession(), store.root).collect()}
+        assert got == {("opened.placed", 3, 1), ("opened.nothing", 0, 0), ("opened.other", 3, None)}
+
+
+def test_tables_of_the_catalog_are_not_replaced(spark, tmp_path):
+    spark.sql(f"CREATE SCHEMA owned LOCATION '{tmp_path}'")
+    spark.sql("CREATE TABLE owned.prices USING parquet AS SELECT 1 AS n")
+    with pytest.raises(ValueError):
+        TableStore.fresh(spark, "owned", catalog=True).overwrite("owned.prices", spark.range(3))
+    assert spark.table("owned.prices").count() == 1

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs.analysis import exchange_bars
 from tickerlake.jobs.inputs import Tables
-from tickerlake.operators import performance, sketches, splits
+from tickerlake.operators import forecast, performance, sketches, splits
 from tickerlake.operators.names import ticker_exchanges
+from tickerlake.sources.store import materialize
 
 
 def run_split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +94,13 @@ def run_split_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move around splits once the split itself is taken out."""
     t = Tables(spark, data_dir)
     return performance.split_event_study(t.bars(), t.splits())
+
+
+def run_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: volatility forecasts for the last twelve months and the
+    coming one, beside what came.  The mean errors go to the log."""
+    t = Tables(spark, data_dir)
+    found = materialize(forecast.volatility_forecasts(t.bars(), t.splits()))
+    errors = forecast.mean_errors(found).first()
+    logging.getLogger(__name__).info("mean error of the forecasts %s, of the mean of all tickers %s", errors.forecast_error, errors.plain_error)
+    return found.drop("plain")

@@ -183,3 +183,15 @@ def run_bars_raw_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickerlake.operators.refine import reconcile_bars
 
     return reconcile_bars(t.bars(), bars_from_long(t.values()), t.values())
+
+
+def stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Show every ``layer.table`` under ``root`` in the session's catalog and
+    count it there by name: ``table_name``, ``row_count`` and ``tickers``
+    (NULL for a table without tickers)."""
+    counts = spark.createDataFrame([], "table_name STRING, row_count LONG, tickers LONG")
+    for name in TableStore(spark, root, catalog=True).open_catalog():
+        table = spark.table(name)
+        tickers = F.count_distinct("ticker") if "ticker" in table.columns else F.lit(None).cast("long")
+        counts = counts.union(table.agg(F.lit(name), F.count("*"), tickers))
+    return counts

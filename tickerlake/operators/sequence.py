@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.sources.store import materialize
+
 DEFAULT_CHUNK_ROWS = 1 << 16
 
 
@@ -31,6 +33,21 @@ def _null_safe_join(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFr
     return joined.drop(*[f"_k_{k}" for k in keys])
 
 
+def totals_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over all rows before this
+    one by ``order``, whose values must differ and of which NULL is first.
+
+    The sorted rows lie in ranges, one for each partition.  Only the sums of
+    the ranges meet in one task.
+    """
+    first = F.col(order).asc_nulls_first()
+    ranges = materialize(df.orderBy(first).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy("_range").agg(F.sum(value).alias("_all"))
+    sums = sums.select("_range", (F.sum("_all").over(Window.orderBy("_range")) - F.col("_all")).alias("_earlier"))
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(first)) - F.col(value)
+    return ranges.withColumn("_within", within).join(sums, "_range").withColumn(name, F.col("_earlier") + F.col("_within")).select(*df.columns, name)
+
+
 def sequence_positions(
     df: DataFrame,
     group_cols: list[str],
@@ -51,9 +68,7 @@ def sequence_positions(
     run = Window.unboundedPreceding, Window.currentRow
     if outer_col is not None:
         outer = df.groupBy(outer_col).agg(F.count(F.lit(1)).alias("_on"))
-        # One row per outer value (for example per company name).
-        ow = Window.orderBy(F.col(outer_col).asc_nulls_first()).rowsBetween(*run)
-        outer = outer.withColumn("_ostart", F.sum("_on").over(ow) - F.col("_on")).drop("_on")
+        outer = totals_before(outer, outer_col, "_on", "_ostart").drop("_on")
         blocks = df.groupBy(outer_col, block_col).agg(F.count(F.lit(1)).alias("_bn"))
         bw = Window.partitionBy(outer_col).orderBy(block_col).rowsBetween(*run)
         blocks = blocks.withColumn("_bstart", F.sum("_bn").over(bw) - F.col("_bn"))

@@ -50,6 +50,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in
     the session's shared checkpoint folder, so that later stages reuse the
     result (and a lost executor does not recompute the whole lineage)."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
 
 
@@ -130,6 +133,20 @@ class TableStore:
             self._register(name)
         return self.read(name)
 
+    def names(self) -> list[str]:
+        """All tables under the root, as ``layer.table`` or ``table``."""
+        top = self._files.folders(self.root)
+        layered = [f"{layer}.{f}" for layer in top if not self.exists(layer) for f in self._files.folders(f"{self.root}/{layer}")]
+        return sorted(name for name in top + layered if self.exists(name))
+
+    def open_catalog(self) -> list[str]:
+        """Show all ``layer.table`` names of the root in the session's catalog,
+        which a new session begins without, and return them."""
+        names = [name for name in self.names() if "." in name]
+        for name in names:
+            self._register(name)
+        return names
+
     def exists(self, name: str) -> bool:
         return self._state(name) is not None
 
@@ -229,6 +246,8 @@ class TableStore:
         qualified = ".".join(f"`{p}`" for p in name.split("."))
         if spark.catalog.tableExists(name):
             kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            if spark.catalog.getTable(name).tableType == "MANAGED":
+                raise ValueError(f"{name} is a table of the catalog's own, which this store must not replace")
             spark.sql(f"DROP {kind} {qualified}")  # an external table's files stay
         if "all" in state["folders"]:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
