@@ -113,8 +113,8 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str], page_id: str = "page_i
 
     counts = decided.where("part > 0").select("address", (F.col("ruled") == "allow").alias("good")).mapInArrow(count, "cell long, allowed long, blocked long")
     total = np.zeros((2, SYMBOLS ** (ORDER + 1)))
-    for cell, allowed, blocked in counts.groupBy("cell").agg(F.sum("allowed"), F.sum("blocked")).collect():
-        total[:, cell] = allowed, blocked
+    cells = counts.groupBy("cell").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).toArrow()
+    total[:, cells["cell"].to_numpy()] = cells["allowed"].to_numpy(), cells["blocked"].to_numpy()
     ratios = pages.sparkSession.sparkContext.broadcast(log_ratios(*total).astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
