@@ -9,7 +9,7 @@ import pytest
 from tests.llm import plain
 from tickerlake.llm import exact_duplicates as exact
 from tickerlake.llm.components import components
-from tickerlake.llm.near_duplicates import links, near_duplicates, shingles
+from tickerlake.llm.near_duplicates import alike, links, near_duplicates, shingles
 from tickerlake.llm.queries import run_exact_duplicates, run_near_duplicates
 from tickerlake.sources.tables import read_table
 
@@ -79,6 +79,26 @@ def test_near_duplicates_among_texts_with_a_common_part(spark):
     assert got == {i: i % 10_000 for i, *_ in rows}
 
 
+def test_near_duplicates_that_consist_of_a_much_quoted_passage(spark, monkeypatch):
+    """Two short copies are compared although many longer texts share their keys."""
+    # With few keys, none is left to the copies alone.
+    monkeypatch.setattr("tickerlake.llm.near_duplicates.BANDS", 4)
+    rows = []
+    for p in range(8):
+        passage = [f"p{p}w{k}" for k in range(60)]
+        rows += [(20_000 + 2 * p + n, " ".join(passage + [f"own{p}w{k}" for k in range(12 * n)]), None, None) for n in (0, 1)]
+        rows += [(300 * p + i, " ".join(passage + [f"t{p}x{i}w{k}" for k in range(70)]), None, None) for i in range(300)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert got == {i: i - i % 2 if i >= 20_000 else i for i, *_ in rows}
+
+
+def test_groups_under_a_key_are_compared_whole():
+    bits = np.zeros((7, 8), np.uint64)
+    bits[[1, 3, 5]] = np.uint64(2**64 - 1)
+    bits[3, 0] = 0
+    assert alike(bits, np.array([0, 5]), 20).tolist() == [0, 1, 0, 1, 0, 5, 6]
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark, odd):
     docs = read_table(spark, odd, "documents")
     assert near_duplicates(docs).count() == docs.count()

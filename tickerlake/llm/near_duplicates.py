@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents by b-bit MinHash and exact checks.
 
 1. Documents with the same set of word shingles are combined.
-2. The minima of many hash functions give keys for bands; sets that share a
-   key are compared with the least set under that key by the low bits of
-   their minima.  Those that may be related form coarse clusters.
+2. The minima of many hash functions give keys for bands; all sets that
+   share a key are compared with each other by the low bits of their minima,
+   in blocks of bounded size.  Those that may be related form coarse clusters.
 3. Inside a cluster, the similarity of all pairs of full sets is computed
    exactly, in blocks of bounded size; only a spanning forest of the links
    leaves a task, never all pairs.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,7 +28,7 @@ BANDS = 48
 LOW_BITS = 4
 # Similarity estimates this far below the threshold still count as related.
 MARGIN = 0.25
-# Limits of one block of a cluster; larger clusters are compared block by block.
+# Limits of one block of a key or cluster; larger ones are compared block by block.
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 2_000_000
 
@@ -90,17 +90,80 @@ def _fingerprints(docs: DataFrame, doc_id: str, text: str, words: int, threshold
     return map_texts(docs, [doc_id], text, "n_shingles long, set_id long, bits array<long>, bands array<long>", run)
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Similarity of two sets from packed low bits; sets that differ still
-    agree in one of 2 ** LOW_BITS cases, which is corrected for."""
-    def unequal(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        for half in (1, 2):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, half))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    equal = 1 - F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda s, x: s + x) / MINIMA
-    return (equal - 2**-LOW_BITS) / (1 - 2**-LOW_BITS)
+def unequal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many minima differ in their low bits, for rows of packed bits."""
+    bits = a ^ b
+    for half in (1, 2):
+        bits |= bits >> np.uint64(half)
+    return np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(-1, dtype=np.int64)
+
+
+def most_unequal(similarity: float) -> float:
+    """How many minima of sets with this similarity differ in their low bits;
+    different minima still agree in one of 2 ** LOW_BITS cases."""
+    return MINIMA * (1 - similarity) * (1 - 2**-LOW_BITS)
+
+
+def alike(bits: np.ndarray, start: np.ndarray, most: float) -> np.ndarray:
+    """For each row of packed bits the first row of its component, linking
+    rows of one group that differ in at most ``most`` minima.  ``start`` has
+    the first row of each group."""
+    size = np.diff(start, append=len(bits))
+    root = np.repeat(start, size)
+    near = unequal(bits, bits[root]) <= most
+    # Where all are near the first row, nothing is left to compare.
+    for first, n in zip(start, size):
+        if n < 3 or near[first : first + n].all():
+            continue
+        left = np.arange(first, first + n)
+        while len(left):
+            one, left = left[0], left[1:]
+            root[one], ahead = one, [one]
+            while ahead and len(left):
+                found = unequal(bits[left], bits[ahead.pop()]) <= most
+                root[left[found]] = one
+                ahead += left[found].tolist()
+                left = left[~found]
+        near[first : first + n] = True
+    return np.where(near, root, np.arange(len(bits)))
+
+
+def _related(sets: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that span all sets that share a key and whose
+    similarity seems to be at least ``least``."""
+    keys = sets.select("set_id", F.explode("bands").alias("band")).withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
+    keys = keys.select("set_id", "band", F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    # Every block meets every block of its key in one task.
+    placed = keys.select("set_id", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).join(sets.select("set_id", "bits"), "set_id")
+    grouped = placed.select("band", "i", "j", "set_id", "bits").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    most = most_unequal(least)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def forest(place: np.ndarray, ids: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
+            start = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(1)])
+            root = alike(bits, start, most)
+            far = root != np.arange(len(ids))
+            return pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(ids[root[far]])], names=["a", "b"])
+
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            place = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in range(3)], 1)
+            rows = place, batch.column(3).to_numpy(), batch.column(4).flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+            # The last group may go on in the next batch.
+            last = np.flatnonzero((place != place[-1]).any(1))
+            cut = last[-1] + 1 if len(last) else 0
+            if cut or held and (held[-1][0][-1] != place[0]).any():
+                held.append(tuple(x[:cut] for x in rows))
+                yield forest(*map(np.concatenate, zip(*held)))
+                held = []
+            held.append(tuple(x[cut:] for x in rows))
+        if held:
+            yield forest(*map(np.concatenate, zip(*held)))
+
+    return grouped.mapInArrow(compare, "a long, b long").distinct()
 
 
 def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -147,11 +210,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         prints.where("set_id is not null").groupBy("set_id")
         .agg(F.min(doc_id).alias("least_id"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
-    keys = sets.select("set_id", F.explode("bands").alias("band"))
-    pivots = keys.withColumn("pivot", F.min("set_id").over(Window.partitionBy("band"))).where("pivot < set_id").select("set_id", "pivot").distinct()
-    a, b = sets.select("set_id", F.col("bits").alias("bits_a")), sets.select(F.col("set_id").alias("pivot"), F.col("bits").alias("bits_b"))
-    related = pivots.join(a, "set_id").join(b, "pivot").where(estimate(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN)
-    coarse = components(related.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
+    coarse = components(_related(sets, percent / 100 - MARGIN))
 
     members = coarse.union(coarse.select("root", "root").distinct()).toDF("set_id", "cluster")
     sized = keep(members.join(sets.select("set_id", "n", "least_id"), "set_id"))
