@@ -9,7 +9,7 @@ import pytest
 from tests.llm import plain
 from tickerlake.llm import exact_duplicates as exact
 from tickerlake.llm.components import components
-from tickerlake.llm.near_duplicates import alike, links, near_duplicates, shingles
+from tickerlake.llm.near_duplicates import alike, band_minima, links, near_duplicates, shingles
 from tickerlake.llm.queries import run_exact_duplicates, run_near_duplicates
 from tickerlake.sources.tables import read_table
 
@@ -92,6 +92,17 @@ def test_near_duplicates_that_consist_of_a_much_quoted_passage(spark, monkeypatc
     assert got == {i: i - i % 2 if i >= 20_000 else i for i, *_ in rows}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_texts_at_the_threshold_share_a_key(percent):
+    """Of these 300,000 pairs, 23 and 40 had none when keys shared minima."""
+    picks, random = band_minima(percent / 100), np.random.RandomState(1)
+    missed = 0
+    for _ in range(30):
+        agree = random.randint(0, 100, (10_000, picks.max() + 1), np.uint8) < percent
+        missed += (~agree[:, picks].all(2).any(1)).sum()
+    assert missed <= 3
+
+
 def test_groups_under_a_key_are_compared_whole():
     bits = np.zeros((7, 8), np.uint64)
     bits[[1, 3, 5]] = np.uint64(2**64 - 1)

@@ -23,8 +23,11 @@ from xxhash import xxh3_64_intdigest
 from tickerlake.llm.batches import keep, map_texts
 from tickerlake.llm.components import components
 
+# Minima whose low bits estimate similarities.
 MINIMA = 128
 BANDS = 48
+# Minima in a key at most; each minimum is part of one key only.
+MOST_ROWS = 8
 LOW_BITS = 4
 # Similarity estimates this far below the threshold still count as related.
 MARGIN = 0.25
@@ -33,7 +36,7 @@ BLOCK_SETS = 2048
 BLOCK_SHINGLES = 2_000_000
 
 _RANDOM = np.random.RandomState(7)
-_FACTORS = _RANDOM.randint(1, 1 << 62, MINIMA).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RANDOM.randint(1, 1 << 62, BANDS * MOST_ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = _RANDOM.randint(1, 1 << 62, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -50,22 +53,30 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
-    """The least value of each hash function over a set of shingles."""
-    least = np.full(MINIMA, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(hashes), 4096):
-        np.minimum(least, (hashes[start : start + 4096, None] * _FACTORS).min(0), out=least)
+def minima(hashes: np.ndarray, count: int) -> np.ndarray:
+    """The least value of each of ``count`` hash functions over a set of shingles."""
+    least = np.full(count, np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(hashes), 256):
+        np.minimum(least, (hashes[start : start + 256, None] * _FACTORS[:count]).min(0), out=least)
     return least >> np.uint64(24)
 
 
 def band_rows(threshold: float) -> int:
     """Minima in a key, so that sets at the threshold miss all keys less than once in a million."""
-    return max(1, math.floor(math.log(1 - 1e-6 ** (1 / BANDS)) / math.log(threshold)))
+    if threshold >= 1:
+        return MOST_ROWS
+    return min(MOST_ROWS, max(1, math.floor(math.log(1 - 1e-6 ** (1 / BANDS)) / math.log(threshold))))
 
 
-def _fingerprints(docs: DataFrame, doc_id: str, text: str, words: int, threshold: float) -> DataFrame:
+def band_minima(threshold: float) -> np.ndarray:
+    """For each band the numbers of the minima in its key."""
     rows = band_rows(threshold)
-    picks = np.stack([np.random.RandomState(band).permutation(MINIMA)[:rows] for band in range(BANDS)])
+    return np.arange(BANDS * rows).reshape(BANDS, rows)
+
+
+def _fingerprints(docs: DataFrame, doc_id: str, text: str, words: int, threshold: float) -> DataFrame:
+    picks = band_minima(threshold)
+    count = max(MINIMA, picks.size)
     shifts = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
 
     def run(texts: list[bytes]) -> list[pa.Array]:
@@ -77,11 +88,11 @@ def _fingerprints(docs: DataFrame, doc_id: str, text: str, words: int, threshold
                 ids.append(None), bits.append(None), keys.append(None)
                 continue
             ids.append(int(np.uint64(xxh3_64_intdigest(own.tobytes())).view(np.int64)))
-            least = minima(own)
-            low = (least & np.uint64((1 << LOW_BITS) - 1)).reshape(-1, len(shifts)) << shifts
+            least = minima(own, count)
+            low = (least[:MINIMA] & np.uint64((1 << LOW_BITS) - 1)).reshape(-1, len(shifts)) << shifts
             bits.append(np.bitwise_or.reduce(low, 1).view(np.int64))
             mixed = np.arange(BANDS, dtype=np.uint64)
-            for k in range(rows):
+            for k in range(picks.shape[1]):
                 mixed = (mixed ^ least[picks[:, k]]) * _MIX[k]
                 mixed ^= mixed >> np.uint64(31)
             keys.append(mixed.view(np.int64))
