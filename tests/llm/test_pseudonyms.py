@@ -18,7 +18,7 @@ def shape(text):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", text)))
 
 
-VALUES = ["jo.doe+7@mail.example.com", "+1 (974) 555-3436", "4111 1111 1111 1111", "9807915762804490", "97.51.17.173", "1987-02-28", "0f" * 20]
+VALUES = ["jo.doe+7@mail.example.com", "+1 (974) 555-3436", "4111 1111 1111 1111", "9807915762804495", "97.51.17.173", "1987-02-28", "0f" * 20]
 
 
 def test_values_keep_their_form_and_differ(spark):
@@ -28,7 +28,7 @@ def test_values_keep_their_form_and_differ(spark):
         assert a == b and a != v and c != a, v
         if v != "97.51.17.173" and v != "0f" * 20:
             assert shape(a) == shape(v)
-    assert luhn(got["4111 1111 1111 1111"][0]) == 0 and luhn(got["9807915762804490"][0]) == luhn("9807915762804490")
+    assert luhn(got["4111 1111 1111 1111"][0]) == luhn(got["9807915762804495"][0]) == 0
     assert got["+1 (974) 555-3436"][0].startswith("+1 (") and got["jo.doe+7@mail.example.com"][0].endswith("@mail.example.com")
     assert all(0 <= int(p) < 256 for p in got["97.51.17.173"][0].split("."))
 
@@ -42,20 +42,33 @@ def test_no_two_values_share_a_pseudonym(spark):
 
 
 def test_texts_change_only_where_personal_data_stands(spark):
-    text = "Write to jo.doe@mail.example.com, call +1 (974) 555-3436!! or 97.51.17.173.\nBorn 1987-02-28; card 9807915762804490%%% version 2.0, 12 pages, 1999."
+    text = "Write to jo.doe@mail.example.com, call +1 (974) 555-3436!! or 97.51.17.173.\nBorn 1987-02-28; card 9807915762804495%%% version 2.0, 12 pages, 1999."
     docs = spark.createDataFrame([(1, text, 5), (2, "again jo.doe@mail.example.com", 5), (3, "", None), (4, None, 1), (5, "clean 1.2.3 text, 2024", 1), (6, "x " * 50_000 + "jo.doe@mail.example.com", 1)], "doc_id long, text string, n_replaced int")
     got = {r.doc_id: r for r in pseudonymise(docs, "k").collect()}
     assert [got[i].n_replaced for i in range(1, 7)] == [5, 1, 0, 0, 0, 1]
     assert (got[3].text, got[4].text, got[5].text) == ("", None, "clean 1.2.3 text, 2024")
     new = got[2].text.removeprefix("again ")
     assert got[1].text.startswith(f"Write to {new}, call +1 (") and got[6].text.endswith(" " + new) and got[1].text.endswith("%%% version 2.0, 12 pages, 1999.")
-    assert not any(v in got[1].text for v in ("jo.doe", "555-3436", "97.51.17.173", "1987-02-28", "9807915762804490"))
+    assert not any(v in got[1].text for v in ("jo.doe", "555-3436", "97.51.17.173", "1987-02-28", "9807915762804495"))
     assert pseudonymise(docs.limit(0), "k").count() == 0
 
 
+def test_only_numbers_with_a_right_check_digit_are_replaced(spark):
+    other = ["9807915762804490", "1700000000123", "4111 1111 1111 1112", "12345678901234567890123"]
+    card, run = "4111 1111 1111 1111", "2024 4111 1111 1111 1111 12"
+    docs = spark.createDataFrame([(i, f"no {v}, sir") for i, v in enumerate([*other, card, run, f"{card} {card}"])], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_replaced) for r in pseudonymise(docs, "k").collect()}
+    assert [got[i] for i in range(4)] == [(f"no {v}, sir", 0) for v in other]
+    new = got[4][0][3:-5]
+    assert new != card and luhn(new) == 0 and got[4][1] == 1
+    assert got[5] == (f"no 2024 {new} 12, sir", 1) and got[6] == (f"no {new} {new}, sir", 2)
+
+
 def test_documents_keep_their_rows_and_lengths_of_words(spark, sf001):
     old = {r.doc_id: r.text for r in read_table(spark, sf001, "documents").collect()}
     for r in run_pseudonyms(spark, sf001).collect():
         assert len(r.text.split()) == len(old[r.doc_id].split()) and (r.n_replaced > 0 or r.text == old[r.doc_id])
-        found = re.findall(r"\S*@\S*|\+1 \S+ \S+|(?<!\d)\d{16}(?!\d)|" + ADDRESS, old[r.doc_id])
+        numbers = re.findall(r"(?<![\da-f])\d{16}(?![\da-f])", old[r.doc_id])
+        found = re.findall(r"\S*@\S*|\+1 \S+ \S+|" + ADDRESS, old[r.doc_id]) + [v for v in numbers if luhn(v) == 0]
         assert not any(v in r.text for v in found), (r.doc_id, found)
+        assert all(v in r.text for v in numbers if luhn(v)), (r.doc_id, numbers)

@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-E-mail addresses, phone and account numbers, network addresses, dates and
-hexadecimal secrets are replaced by values of the same form.  A Feistel
+E-mail addresses, phone and card numbers, network addresses, dates and
+hexadecimal secrets are replaced by values of the same form.  Long numbers
+whose check digit is wrong are no card numbers and stay.  A Feistel
 network with a key permutes the values of each form, so equal values stay
 equal in all documents, different ones stay different, and nobody without
 the key can go back.
@@ -22,7 +23,8 @@ ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
-NUMBER = r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,18}(?![0-9])"
+# Groups of digits in a row, which may hold card numbers of 12 to 19 digits.
+NUMBER = r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,63}(?![0-9])"
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SECRET, NUMBER))
 
 # Dates move within blocks of 36,500 days, 250 times 146, from year 1000 on.
@@ -82,16 +84,48 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(each, F.lit(0), lambda a, b: a + b), F.lit(10))
 
 
-def _number(value: Column, key: str) -> Column:
-    """Permute all digits but the last, which keeps its distance from the
-    check digit: valid card numbers stay valid, others invalid."""
-    def renew(head: Column, new: Column) -> Column:
-        digits = F.regexp_replace(head, "[^0-9]", "")
-        other = F.regexp_replace(new, "[^0-9]", "")
-        return F.concat(new, F.pmod(F.right(value, F.lit(1)).cast("int") - _check_digit(digits) + _check_digit(other), F.lit(10)).cast("string"))
-
+def _card(value: Column, key: str) -> Column:
+    """Permute all digits of a card number but the last, which becomes the
+    new check digit."""
     head = F.substr(value, F.lit(1), F.length(value) - 1)
-    return _with(_permute_text(head, 26, key), lambda new: renew(head, new))
+    return _with(_permute_text(head, 26, key), lambda new: F.concat(new, _check_digit(F.regexp_replace(new, "[^0-9]", "")).cast("string")))
+
+
+def _is_card(value: Column) -> Column:
+    """Whether ``value`` has 12 to 19 digits and the last one checks the others."""
+    def checked(digits: Column) -> Column:
+        head = F.substr(digits, F.lit(1), F.length(digits) - 1)
+        return F.when(F.length(digits).between(12, 19), F.right(digits, F.lit(1)) == _check_digit(head).cast("string")).otherwise(False)
+
+    return _with(F.regexp_replace(value, "[^0-9]", ""), checked)
+
+
+def _pieces(value: Column) -> Column:
+    """A run of digit groups cut into card numbers and what stands between
+    them; where card numbers would overlap, the longest counts."""
+    def cut(groups: Column) -> Column:
+        n = F.size(groups)
+        def run(at: Column, end: Column) -> Column:
+            text = F.regexp_replace(F.array_join(F.slice(groups, at, end - at + 1), ""), "[ -]$", "")
+            return _with(text, lambda t: F.struct((-F.length(F.regexp_replace(t, "[ -]", ""))).alias("size"), at.alias("at"), end.alias("end"), t.alias("text")))
+
+        runs = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda at: F.transform(F.sequence(at, F.least(n, at + 18)), lambda end: run(at, end))))
+        cards = F.array_sort(F.filter(runs, lambda r: _is_card(r["text"])))
+        free = lambda taken, r: ~F.exists(taken, lambda t: (t["at"] <= r["end"]) & (t["end"] >= r["at"]))
+        taken = F.aggregate(cards, F.slice(cards, 1, 0), lambda t, r: F.when(free(t, r), F.concat(t, F.array(r))).otherwise(t))
+
+        def pieces(taken: Column) -> Column:
+            def piece(at: Column) -> Column:
+                group, sign = F.regexp_extract(F.element_at(groups, at), "^[0-9]+", 0), F.regexp_extract(F.element_at(groups, at), "[ -]?$", 0)
+                def place(card: Column) -> Column:
+                    text = F.when(card.isNull(), group).when(card["at"] == at, card["text"]).otherwise("")
+                    return F.array(text, F.when(card.isNull() | (card["end"] == at), sign).otherwise(""))
+                return _with(F.get(F.filter(taken, lambda t: at.between(t["at"], t["end"])), F.lit(0)), place)
+            return F.flatten(F.transform(F.sequence(F.lit(1), n), piece))
+
+        return _with(taken, pieces)
+
+    return _with(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), cut)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -112,7 +146,8 @@ def _date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``PERSONAL`` matches."""
+    """The pseudonym of one value that ``PERSONAL`` matches; a number that is
+    no card number stays."""
     at, plus = F.instr(value, "@"), F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0))
     return (
         F.when(at > 0, F.concat(_permute_text(F.substr(value, F.lit(1), at - 1), 26, key), F.substr(value, at, F.length(value))))
@@ -120,7 +155,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
         .when(value.startswith("+"), F.concat(F.substr(value, F.lit(1), plus), _permute_text(F.substr(value, plus + 1, F.length(value)), 26, key)))
         .when(value.rlike("[A-Fa-f]"), _permute_text(value, 6, key))
-        .otherwise(_number(value, key))
+        .when(_is_card(value), _card(value, key)).otherwise(value)
     )
 
 
@@ -135,9 +170,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     body = F.col(f"`{text}`")
     found = F.when(body.rlike("[0-9@]"), F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0)))
-    # The parts between the values and the new values, in turn.
-    parts = F.zip_with(F.split(body, PERSONAL, -1), F.transform("_found", lambda v: pseudonym(v, key)), lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
-    n = F.coalesce(F.size("_found"), F.lit(0))
+    # Runs of digits give several pieces, of which only card numbers count.
+    digits = lambda v: v.rlike("^[0-9][0-9 -]*$") & ~v.rlike(f"^{DATE}$")
+    pieces = F.transform("_found", lambda v: F.when(digits(v), _pieces(v)).otherwise(F.array(v)))
+    personal = lambda v: ~v.rlike("^[0-9 -]*$") | v.rlike(f"^{DATE}$") | _is_card(v)
+    n = F.coalesce(F.size(F.filter(F.flatten("_pieces"), personal)), F.lit(0))
     n = F.when(F.col("_found").isNull(), 0).otherwise(n)
-    changed = docs.withColumn("_found", found).withColumn("n_replaced", n)
-    return changed.withColumn(text, F.when(F.col("n_replaced") > 0, F.array_join(parts, "")).otherwise(body)).drop("_found")
+    # The parts between the values and the new values, in turn.
+    new = F.transform("_pieces", lambda v: F.array_join(F.transform(v, lambda piece: F.when(personal(piece), pseudonym(piece, key)).otherwise(piece)), ""))
+    parts = F.zip_with(F.split(body, PERSONAL, -1), new, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
+    changed = docs.withColumn("_found", found).withColumn("_pieces", pieces).withColumn("n_replaced", n)
+    return changed.withColumn(text, F.when(F.col("n_replaced") > 0, F.array_join(parts, "")).otherwise(body)).drop("_found", "_pieces")
