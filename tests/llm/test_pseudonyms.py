@@ -64,6 +64,18 @@ def test_only_numbers_with_a_right_check_digit_are_replaced(spark):
     assert got[5] == (f"no 2024 {new} 12, sir", 1) and got[6] == (f"no {new} {new}, sir", 2)
 
 
+def test_national_phone_numbers_and_written_days_are_replaced(spark):
+    values = ["(212) 555-0123", "212-555-0123", "020 7946 0958", "01 23 45 67 89", "04/07/1988", "25.3.1988", "12-31-1999", "29/02/2000"]
+    docs = spark.createDataFrame([(i, f"so {v}, sir") for i, v in enumerate([*values, "31/02/1988 99/99/1988 112-055-0123"])], "doc_id long, text string")
+    got = {r.doc_id: (r.text[3:-5], r.n_replaced) for r in pseudonymise(docs, "k").collect()}
+    for i, v in enumerate(values):
+        assert got[i][1] == 1 and got[i][0] != v and shape(got[i][0]) == shape(v), (v, got[i])
+    assert got[8][0] == "31/02/1988 99/99/1988 112-055-0123"
+    days = spark.range(36_000).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "dd/MM/yyyy").alias("v"))
+    new = days.select(pseudonym(F.col("v"), "k").alias("n"))
+    assert new.where(F.try_to_date("n", "dd/MM/yyyy").isNotNull()).distinct().count() == 36_000
+
+
 def test_documents_keep_their_rows_and_lengths_of_words(spark, sf001):
     old = {r.doc_id: r.text for r in read_table(spark, sf001, "documents").collect()}
     for r in run_pseudonyms(spark, sf001).collect():

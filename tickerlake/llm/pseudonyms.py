@@ -10,6 +10,7 @@ the key can go back.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +23,18 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# Ten digits as in North America, and numbers that begin with a trunk 0.
+NATIONAL = r"(?<![0-9A-Za-z+.-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9]|[ .-][0-9])"
+TRUNK = r"(?<![0-9A-Za-z+.-])(?:0[1-9](?:[ .-][0-9]{2}){4}|(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}[ /-])[0-9]{3,4}[ -][0-9]{3,4})(?![0-9]|[ .-][0-9])"
+# Day and month in either order, then the year.
+_DAY, _MONTH = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])"
+DAY = "(?<![0-9./-])(?:" + "|".join(f"(?:{_DAY}{sign}{_MONTH}|{_MONTH}{sign}{_DAY}){sign}[12][0-9]{{3}}" for sign in ("/", "[.]", "-")) + ")(?![0-9]|[./-][0-9])"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
 # Groups of digits in a row, which may hold card numbers of 12 to 19 digits.
 NUMBER = r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,63}(?![0-9])"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SECRET, NUMBER))
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, DAY, PHONE, NATIONAL, TRUNK, SECRET, NUMBER))
+# Forms that may consist of digits, spaces and hyphens like a long number.
+_FORMS = f"^(?:{DATE}|{DAY}|{NATIONAL}|{TRUNK})$"
 
 # Dates move within blocks of 36,500 days, 250 times 146, from year 1000 on.
 _LEFT_DAYS, _RIGHT_DAYS = 250, 146
@@ -145,6 +154,65 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(_with(F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first), move), value)
 
 
+def _day_lists() -> dict[str, list[str]]:
+    """Days of a common year as written, such as ``25 03``, by what they have
+    in common: the lengths of both numbers and which of them can't be a month."""
+    lists: dict[str, set[str]] = {}
+    for month in range(1, 13):
+        for day in range(1, monthrange(2023, month)[1] + 1):
+            for a, b in ((day, month), (month, day)):
+                for first in {str(a), f"{a:02}"}:
+                    for second in {str(b), f"{b:02}"}:
+                        lists.setdefault(f"{len(first)}{len(second)}{int(a > 12)}{int(b > 12)}", set()).add(f"{first} {second}")
+    return {kind: sorted(days) for kind, days in lists.items()}
+
+
+def _day(value: Column, key: str) -> Column:
+    """Another day of the same century, written alike; 29 February moves
+    among leap years, and days that no calendar has stay."""
+    part = lambda n: F.regexp_extract(value, "^([0-9]+)[^0-9]([0-9]+)[^0-9]([0-9]{2})([0-9]{2})$", n)
+    sign, days = F.substr(value, F.length(value) - 4, F.lit(1)), F.concat_ws(" ", part(1), part(2))
+    kind = F.concat(*[F.length(part(n)).cast("string") for n in (1, 2)], *[(part(n).cast("int") > 12).cast("int").cast("string") for n in (1, 2)])
+    century, year = part(3).cast("int"), part(4).cast("int")
+
+    def written(days: Column, year: Column) -> Column:
+        return F.concat(F.translate(days, " ", "/"), F.lit("/"), part(3), F.lpad(year.cast("string"), 2, "0"))
+
+    def common(listed: Column) -> Column:
+        at = F.array_position(listed, days)
+        moved = _permute_number(at - 1, year, F.size(listed), 100, key)
+        return F.when(at > 0, _with(moved, lambda s: written(F.element_at(listed, (s["l"] + 1).cast("int")), s["r"])))
+
+    lists = F.coalesce(*[F.when(kind == k, F.array(*map(F.lit, v))) for k, v in _day_lists().items()])
+    # A century has 24 leap years, and 25 if its first year is one.
+    leaps = F.when(century % 4 == 0, 25).otherwise(24)
+    leap = _permute_number(F.lit(0), F.floor(year / 4) - 25 + leaps, 1, leaps, key)
+    is_leap = days.rlike("^(29 0?2|0?2 29)$") & (year % 4 == 0) & ((year > 0) | (century % 4 == 0))
+    moved = F.when(is_leap, _with(leap, lambda s: written(days, (s["r"] + 25 - leaps) * 4))).otherwise(_with(lists, common))
+    return F.coalesce(F.regexp_replace(moved, F.lit("/"), sign), value)
+
+
+def _national(value: Column, key: str) -> Column:
+    """Another number whose area and exchange begin with 2 to 9."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    part = lambda start, size: F.substr(digits, F.lit(start), F.lit(size)).cast("long")
+    index = ((part(1, 3) - 200) * 800 + part(4, 3) - 200) * 10_000 + part(7, 4)
+    moved = _with(index, lambda n: _permute_number(F.floor(n / 80_000), n % 80_000, 80_000, 80_000, key))
+    signs = lambda n: F.regexp_extract(value, r"^([^0-9]*)[0-9]{3}([^0-9]+)[0-9]{3}([^0-9])", n)
+
+    def written(n: Column) -> Column:
+        area, exchange, line = F.floor(n / 8_000_000) + 200, F.floor(n / 10_000) % 800 + 200, F.lpad((n % 10_000).cast("string"), 4, "0")
+        return F.concat(signs(1), area.cast("string"), signs(2), exchange.cast("string"), signs(3), line)
+
+    return _with(_with(moved, lambda s: s["l"] * 80_000 + s["r"]), written)
+
+
+def _trunk(value: Column, key: str) -> Column:
+    """Permute all digits after the trunk 0 and the first digit of the area."""
+    start = F.instr(value, "0") + 1
+    return F.concat(F.substr(value, F.lit(1), start), _permute_text(F.substr(value, start + 1, F.length(value)), 26, key))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches; a number that is
     no card number stays."""
@@ -153,6 +221,9 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(at > 0, F.concat(_permute_text(F.substr(value, F.lit(1), at - 1), 26, key), F.substr(value, at, F.length(value))))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
+        .when(value.rlike(f"^{DAY}$"), _day(value, key))
+        .when(value.rlike(f"^{NATIONAL}$"), _national(value, key))
+        .when(value.rlike(f"^{TRUNK}$"), _trunk(value, key))
         .when(value.startswith("+"), F.concat(F.substr(value, F.lit(1), plus), _permute_text(F.substr(value, plus + 1, F.length(value)), 26, key)))
         .when(value.rlike("[A-Fa-f]"), _permute_text(value, 6, key))
         .when(_is_card(value), _card(value, key)).otherwise(value)
@@ -171,9 +242,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     body = F.col(f"`{text}`")
     found = F.when(body.rlike("[0-9@]"), F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0)))
     # Runs of digits give several pieces, of which only card numbers count.
-    digits = lambda v: v.rlike("^[0-9][0-9 -]*$") & ~v.rlike(f"^{DATE}$")
+    digits = lambda v: v.rlike("^[0-9][0-9 -]*$") & ~v.rlike(_FORMS)
     pieces = F.transform("_found", lambda v: F.when(digits(v), _pieces(v)).otherwise(F.array(v)))
-    personal = lambda v: ~v.rlike("^[0-9 -]*$") | v.rlike(f"^{DATE}$") | _is_card(v)
+    personal = lambda v: ~v.rlike("^[0-9 -]*$") | v.rlike(_FORMS) | _is_card(v)
     n = F.coalesce(F.size(F.filter(F.flatten("_pieces"), personal)), F.lit(0))
     n = F.when(F.col("_found").isNull(), 0).otherwise(n)
     # The parts between the values and the new values, in turn.
