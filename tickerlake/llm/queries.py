@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import shared_folder
 from tickerlake.llm.decontamination import contaminated
+from tickerlake.llm.divergence import source_divergence
 from tickerlake.llm.encoding import read_spec
 from tickerlake.llm.exact_duplicates import exact_duplicates
 from tickerlake.llm.mixing import mix_sources
 from tickerlake.llm.near_duplicates import near_duplicates
+from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.pseudonyms import pseudonymise
 from tickerlake.llm.quality import fit_quality, quality_scores
+from tickerlake.llm.search import best_documents
 from tickerlake.llm.token_counts import token_counts
 from tickerlake.llm.token_files import read_token_files, write_token_files
 from tickerlake.llm.url_filter import url_verdicts
@@ -82,3 +86,19 @@ def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms for personal data.  The key is the
     session's setting ``spark.tickerlake.pseudonymKey``; name your own."""
     return pseudonymise(read_table(spark, data_dir, "documents"), spark.conf.get("spark.tickerlake.pseudonymKey", "no secret"))
+
+
+def run_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def run_benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens."""
+    spec = read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(read_table(spark, data_dir, "documents"), spec)
