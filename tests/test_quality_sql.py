@@ -24,6 +24,7 @@ CASES = [
     (stages.run_long_rows_pivot, Q.LONG_ROWS_PIVOT_SQL),
     (stages.run_leading_dates_trim, Q.LEADING_DATES_TRIM_SQL),
     (stages.run_silver_values_refresh, Q.SILVER_VALUES_REFRESH_SQL),
+    (stages.run_bars_new_fields, Q.BARS_NEW_FIELDS_SQL),
     (stages.run_bars_raw_reconcile, Q.BARS_RAW_RECONCILE_SQL),
     (market.run_split_candidates, Q.SPLIT_CANDIDATES_SQL),
 ]

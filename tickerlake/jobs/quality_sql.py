@@ -141,6 +141,21 @@ UNION ALL
 SELECT b.* FROM daily_bars b WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.ticker = b.ticker AND n.stock_date = b.stock_date)
 """
 
+_FACTOR = _decimal("value").replace("DECIMAL(20,2)", "DECIMAL(20,4)")
+
+BARS_NEW_FIELDS_SQL = f"""
+WITH b AS ({SILVER_VALUES_REFRESH_SQL}),
+f AS (
+  SELECT ticker, {_date('variable')} AS stock_date,
+         max(CASE WHEN value_type = '7. dividend amount' THEN {_FACTOR} END) AS dividend_amount,
+         max(CASE WHEN value_type = '8. split coefficient' THEN {_FACTOR} END) AS split_coefficient
+  FROM ticker_values GROUP BY 1, 2
+),
+n AS (SELECT ticker, stock_date FROM ({LEADING_DATES_TRIM_SQL}))
+SELECT b.*, f.dividend_amount, f.split_coefficient
+FROM b LEFT JOIN n USING (ticker, stock_date) LEFT JOIN f ON f.ticker = n.ticker AND f.stock_date = n.stock_date
+"""
+
 BARS_RAW_RECONCILE_SQL = f"""
 WITH n AS ({LEADING_DATES_TRIM_SQL}),
 common AS (SELECT DISTINCT ticker FROM daily_bars INTERSECT SELECT DISTINCT ticker FROM ticker_values),

@@ -15,7 +15,7 @@ from tickerlake.operators.refine import bars_from_long, first_observed_dates
 from tickerlake.operators.reshape import align_dates, melt_dates, pivot_bars
 from tickerlake.operators.upsert import replace_histories, upsert
 from tickerlake.plans import bronze, gold, silver
-from tickerlake.schemas import BAR_COLUMNS
+from tickerlake.schemas import BAR_COLUMNS, NEWER_FIELDS
 from tickerlake.sources.store import TableStore, materialize
 
 
@@ -108,6 +108,14 @@ def run_silver_values_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.refresh_bars(store, t.values())
 
 
+def run_bars_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh of the bars table that takes up dividends and split
+    coefficients, which the stored table lacks."""
+    t = Tables(spark, data_dir)
+    store = _store(spark, t, "bars_new_fields", (silver.BARS_TABLE, "daily_bars"))
+    return silver.refresh_bars(store, t.values(), more=NEWER_FIELDS)
+
+
 def run_silver_metadata_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw metadata enriched from the listing, upserted into the ticker
     dimension (created on this first run)."""
@@ -195,3 +203,12 @@ def stored_tables(spark: SparkSession, root: str) -> DataFrame:
         tickers = F.count_distinct("ticker") if "ticker" in table.columns else F.lit(None).cast("long")
         counts = counts.union(table.agg(F.lit(name), F.count("*"), tickers))
     return counts
+
+
+def stored_versions(store: TableStore, name: str) -> DataFrame:
+    """Each version of table ``name`` that can be read, with its
+    ``row_count`` and distinct ``tickers``."""
+    counts = store.spark.createDataFrame([], "version INT, row_count LONG, tickers LONG")
+    for version in store.versions(name):
+        counts = counts.union(store.read(name, version=version).agg(F.lit(version), F.count("*"), F.count_distinct("ticker")))
+    return counts

@@ -35,12 +35,13 @@ def trim_leading(pivoted: DataFrame, keep_first: bool = False) -> DataFrame:
     first = F.min(F.when(F.col("_values") > 0, F.col("stock_date"))).over(w)
     kept = pivoted.withColumn("_first", first)
     cond = (F.col("stock_date") >= F.col("_first")) if keep_first else (F.col("stock_date") > F.col("_first"))
-    return kept.where(cond).select(*BAR_COLUMNS)
+    return kept.where(cond).select(*BAR_COLUMNS, *[c for c in pivoted.columns if c not in (*BAR_COLUMNS, "_values")])
 
 
-def bars_from_long(long: DataFrame, keep_first: bool = False) -> DataFrame:
-    """Typed, trimmed daily bars from raw long rows."""
-    return trim_leading(pivot_bars(long), keep_first)
+def bars_from_long(long: DataFrame, keep_first: bool = False, more: dict[str, str] | None = None) -> DataFrame:
+    """Typed, trimmed daily bars from raw long rows; ``more`` as in
+    :func:`pivot_bars`."""
+    return trim_leading(pivot_bars(long, more), keep_first)
 
 
 def reconcile_bars(old_bars: DataFrame, new_bars: DataFrame, raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.json_sections import has_repeated_keys, last_wins_entries
 from tickerlake.functions.parsing import iso_date, plain_decimal
-from tickerlake.schemas import BAR_FIELDS, META_FIELDS, META_SECTION, SERIES_SECTION
+from tickerlake.schemas import BAR_FIELDS, FACTOR_TYPE, META_FIELDS, META_SECTION, SERIES_SECTION
 
 
 def explode_series(parsed: DataFrame, keep: tuple[str, ...] = ("fetch_id", "ticker")) -> DataFrame:
@@ -82,7 +82,7 @@ def melt_dates(wide: DataFrame, ids: list[str], variable: str = "variable", valu
     return out.select(*ids, F.col("_c")["k"].alias(variable), F.col("_c")["v"].alias(value))
 
 
-def pivot_bars(long: DataFrame) -> DataFrame:
+def pivot_bars(long: DataFrame, more: dict[str, str] | None = None) -> DataFrame:
     """Spread raw long rows into one typed bar per ticker and valid date.
 
     ``variable`` must be an ISO date (other rows are ignored); values are
@@ -90,7 +90,9 @@ def pivot_bars(long: DataFrame) -> DataFrame:
     Each measure is the numeric maximum among the rows of its label, so
     repeated and revised rows resolve to the largest value.  ``_values``
     counts the rows with non-NULL value text of any label, which marks the
-    observed days.  The conditional maxima need one shuffle, unlike a pivot.
+    observed days.  ``more`` names further columns by field label, which are
+    typed the same way with 4 places.  The conditional maxima need one
+    shuffle, unlike a pivot.
     """
     typed = long.select(
         "ticker",
@@ -98,8 +100,10 @@ def pivot_bars(long: DataFrame) -> DataFrame:
         "value_type",
         "value",
         plain_decimal("value").alias("_v"),
+        plain_decimal("value", FACTOR_TYPE).alias("_factor"),
     ).where(F.col("stock_date").isNotNull())
     return typed.groupBy("ticker", "stock_date").agg(
         *[F.max(F.when(F.col("value_type") == label, F.col("_v"))).alias(col) for label, col in BAR_FIELDS.items()],
+        *[F.max(F.when(F.col("value_type") == label, F.col("_factor"))).alias(col) for label, col in (more or {}).items()],
         F.count("value").alias("_values"),
     )

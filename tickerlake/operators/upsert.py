@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.growth import fitted, grown_schema
+
 
 class ConflictingKeysError(ValueError):
     """The source holds two different rows for one key."""
@@ -37,8 +39,10 @@ def check_unique_keys(source: DataFrame, keys: list[str]) -> None:
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
     """New table: target rows whose key is not in the source, unchanged,
-    plus the distinct source rows."""
-    src = source.select(*target.columns).distinct()
+    plus the distinct source rows.  A column that only one side has is kept
+    and NULL in the other's rows."""
+    schema = grown_schema(target.schema, source.schema)
+    target, src = fitted(target, schema), fitted(source, schema).distinct()
     if check:
         # Compute the source once: the check and the write both read it.
         src = src.checkpoint(eager=True)

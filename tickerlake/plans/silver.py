@@ -15,30 +15,32 @@ DIMENSION_TABLE = "silver.ticker_dimension"
 BAR_KEYS = ["ticker", "stock_date"]
 
 
-def silver_values(long: DataFrame, keep_first: bool = False) -> DataFrame:
+def silver_values(long: DataFrame, keep_first: bool = False, more: dict[str, str] | None = None) -> DataFrame:
     """Typed bars from raw long rows, each ticker's days up to its first
     observed day dropped.  Keys are unique by construction."""
-    return bars_from_long(long, keep_first).select(*BAR_COLUMNS)
+    return bars_from_long(long, keep_first, more)
 
 
-def refresh_bars(store: TableStore, long: DataFrame, table: str = BARS_TABLE) -> DataFrame:
+def refresh_bars(store: TableStore, long: DataFrame, table: str = BARS_TABLE, more: dict[str, str] | None = None) -> DataFrame:
     """Upsert the bars the raw rows give into the bars table by ticker and
     day; created on the first run; a rerun changes nothing.  The table is
     kept in ticker buckets and only the buckets of tickers with new bars
-    are rewritten."""
-    fresh = silver_values(long)
+    are rewritten.
+
+    ``more`` names further columns by field label, for fields that the quote
+    service began to send later.  The table takes them up; bars from before
+    have NULL there.  A later refresh without them leaves the columns and the
+    values of all bars that it doesn't replace."""
+    fresh = silver_values(long, more=more)
     if not store.exists(table):
         return store.overwrite_bucketed(table, fresh)
     if not store.is_bucketed(table):
         # First refresh of a table written elsewhere: one full bucketed rewrite.
-        current = store.read(table).select(*BAR_COLUMNS)
-        return store.overwrite_bucketed(table, upsert(current, fresh, BAR_KEYS, check=False))
+        return store.overwrite_bucketed(table, upsert(store.read(table), fresh, BAR_KEYS, check=False))
     # Computed once: it names the touched buckets and fills them.
     fresh = fresh.checkpoint(eager=True)
     touched = fresh.select("ticker").distinct()
-    return store.upsert_touched(
-        table, touched, lambda current: upsert(current.select(*BAR_COLUMNS), fresh, BAR_KEYS, check=False)
-    )
+    return store.upsert_touched(table, touched, lambda current: upsert(current, fresh, BAR_KEYS, check=False))
 
 
 def silver_metadata(metadata: DataFrame, listing: DataFrame) -> DataFrame:
@@ -68,4 +70,4 @@ def upsert_bars(store: TableStore, source: DataFrame, table: str = BARS_TABLE) -
     src = source.select(*BAR_COLUMNS)
     if not store.exists(table):
         return store.overwrite(table, upsert(src.sparkSession.createDataFrame([], src.schema), src, BAR_KEYS))
-    return store.overwrite(table, upsert(store.read(table).select(*BAR_COLUMNS), src, BAR_KEYS))
+    return store.overwrite(table, upsert(store.read(table), src, BAR_KEYS))

@@ -24,6 +24,9 @@ BAR_FIELDS = {
     "5. volume": "volume",
 }
 
+# Fields that only newer replies have.
+NEWER_FIELDS = {"7. dividend amount": "dividend_amount", "8. split coefficient": "split_coefficient"}
+
 MEASURES = ("open", "close", "high", "low", "volume")
 
 # The fixed watch list of the first load.
@@ -40,6 +43,7 @@ MA_FRAMES = (
 )
 
 PRICE_TYPE = "decimal(20,2)"
+FACTOR_TYPE = "decimal(20,4)"
 MEAN_TYPE = "decimal(24,6)"
 TOTAL_TYPE = "decimal(30,2)"
 

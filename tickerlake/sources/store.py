@@ -9,13 +9,18 @@ read earlier keep working, and a new process finds the tables under the same
 root.
 
 Tables keyed by ticker can be laid out in hash buckets of tickers.  A refresh
-that touches a few tickers then writes only their buckets.  The store assumes
-a single writer for each table and keeps earlier folders.
+that touches a few tickers then writes only their buckets.  Rows may bring
+columns that the table lacks: it takes them up, and older rows read as NULL.
+
+Every switch is a numbered version that stays readable.  ``mark`` remembers
+the versions of all tables and ``undo`` goes back to them, which is how a bad
+load is taken back.  The store assumes a single writer for each table.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 
@@ -23,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerlake.functions.growth import fitted, grown_schema
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables written by jobs: the checkpoint folder that
@@ -36,9 +43,12 @@ def work_root(spark: SparkSession) -> str:
 
 
 # Tables keyed by ticker can be laid out in this many hash buckets of
-# tickers, so that a refresh rewrites only the buckets it touches.
-TICKER_BUCKETS = 64
+# tickers, so that a refresh rewrites only the buckets it touches.  Spark lists
+# up to 32 folders without starting a job for it.
+TICKER_BUCKETS = 32
 BUCKET_COLUMN = "_bucket"
+# Catalog schema of the single writes that make up tables in buckets.
+WRITES_SCHEMA = "stored_writes"
 
 
 def ticker_bucket(col: str = "ticker", buckets: int = TICKER_BUCKETS) -> F.Column:
@@ -77,6 +87,9 @@ class _Files:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        self.system.delete(self.path(name), True)
+
     def replace(self, name: str, text: str) -> None:
         """Write a new file and move it over ``name`` in one step."""
         new = self.path(f"{name}.{uuid.uuid4().hex[:12]}")
@@ -91,6 +104,11 @@ class _Files:
     def folders(self, name: str) -> list[str]:
         return [f.getPath().getName() for f in self.system.listStatus(self.path(name)) if f.isDirectory()]
 
+    def files(self, name: str) -> list[str]:
+        if not self.system.exists(self.path(name)):
+            return []
+        return [f.getPath().getName() for f in self.system.listStatus(self.path(name)) if f.isFile()]
+
     def empty_files(self, name: str) -> list[str]:
         return [f.getPath().toString() for f in self.system.listStatus(self.path(name)) if not f.getLen() and f.isFile()]
 
@@ -112,6 +130,7 @@ class TableStore:
         self.catalog = catalog
         self.buckets = buckets
         self._files = _Files(spark, self.root)
+        self._made: set[str] = set()  # folders of tables that this store wrote
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, catalog: bool = False, buckets: int = TICKER_BUCKETS) -> "TableStore":
@@ -127,11 +146,67 @@ class TableStore:
 
     def _switch(self, name: str, schema: str, buckets: int, folders: dict[str, list[str]]) -> DataFrame:
         """Make ``folders`` (by bucket; one entry ``all`` without buckets)
-        the current content of ``name``."""
-        self._files.replace(f"{self._base(name)}/current.json", json.dumps({"schema": schema, "buckets": buckets, "folders": folders}))
+        the current content of ``name``, as its next version."""
+        state = {"schema": schema, "buckets": buckets, "folders": folders, "version": max(self.versions(name), default=0) + 1}
+        self._files.replace(f"{self._base(name)}/versions/{state['version']}.json", json.dumps(state))
+        return self._make_current(name, state)
+
+    def _make_current(self, name: str, state: dict) -> DataFrame:
+        self._files.replace(f"{self._base(name)}/current.json", json.dumps(state))
         if self.catalog and "." in name:
             self._register(name)
-        return self.read(name)
+        return self._rows(state)
+
+    def versions(self, name: str) -> list[int]:
+        """The numbers of the versions of ``name`` that can be read, oldest first."""
+        return sorted(int(f.removesuffix(".json")) for f in self._files.files(f"{self._base(name)}/versions") if f.removesuffix(".json").isdigit())
+
+    def _version(self, name: str, version: int) -> dict:
+        return json.loads(self._files.read(f"{self._base(name)}/versions/{version}.json"))
+
+    def mark(self, label: str) -> None:
+        """Remember the current version of every table under ``label``.  A
+        label that exists keeps its versions, so a load that is started
+        again still marks the tables as they were before it."""
+        file = f"{self.root}/marks/{label}.json"
+        if self._files.read(file) is None:
+            self._files.replace(file, json.dumps({name: self._state(name)["version"] for name in self.names()}))
+
+    def undo(self, label: str) -> None:
+        """Put all tables back to the versions that ``mark`` remembered.
+
+        Nothing is computed or copied, and repeating it changes nothing, so
+        an undo that was stopped is started again.  Tables that the mark
+        doesn't know are emptied."""
+        marked = json.loads(self._files.read(f"{self.root}/marks/{label}.json"))
+        for name in self.names():
+            if name in marked:
+                self._make_current(name, self._version(name, marked[name]))
+            else:
+                self._make_current(name, self._state(name) | {"folders": {}, "buckets": self.buckets})
+
+    def clean_up(self, name: str, keep: int = 3) -> None:
+        """Remove all but the last ``keep`` versions of ``name`` from storage.
+
+        Folders that a kept or marked version uses stay, and so do versions
+        with folders that another store object wrote.  A clean-up that was
+        stopped is finished by the next one."""
+        marks = [json.loads(self._files.read(f"{self.root}/marks/{f}")) for f in self._files.files(f"{self.root}/marks") if f.endswith(".json")]
+        versions = self.versions(name)
+        kept = {*versions[-keep:], self._state(name)["version"], *(m[name] for m in marks if name in m)}
+        folders = {v: {folder for group in self._version(name, v)["folders"].values() for folder in group} for v in versions}
+        used = set().union(*(folders[v] for v in kept))
+        for version in versions:
+            if version not in kept and all(self._written(folder) in self._made for folder in folders[version]):
+                for folder in folders[version] - used:
+                    self._files.remove(folder)
+                self._files.remove(f"{self._base(name)}/versions/{version}.json")
+
+    @staticmethod
+    def _written(folder: str) -> str:
+        """The folder of the write that a bucket's folder belongs to."""
+        parent, _, last = folder.rpartition("/")
+        return parent if last.startswith(f"{BUCKET_COLUMN}=") else folder
 
     def names(self) -> list[str]:
         """All tables under the root, as ``layer.table`` or ``table``."""
@@ -158,10 +233,12 @@ class TableStore:
         """Use the table at ``path`` as the current version of ``name``."""
         self._switch(name, self.spark.read.parquet(path).schema.json(), 0, {"all": [path]})
 
-    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        """Current rows of ``name``; of a bucketed table only those of the
-        given ticker ``buckets``, if any are given."""
-        state = self._state(name)
+    def read(self, name: str, buckets: list[int] | None = None, version: int | None = None) -> DataFrame:
+        """Rows of ``name``, by default of its current version; of a bucketed
+        table only those of the given ticker ``buckets``, if any are given."""
+        return self._rows(self._state(name) if version is None else self._version(name, version), buckets)
+
+    def _rows(self, state: dict, buckets: list[int] | None = None) -> DataFrame:
         schema, folders = StructType.fromJson(json.loads(state["schema"])), state["folders"]
         chosen = folders.values() if buckets is None or "all" in folders else [folders.get(str(b), []) for b in buckets]
         paths = [path for group in chosen for path in group]
@@ -191,6 +268,7 @@ class TableStore:
     def _write_buckets(self, df: DataFrame, folder: str, buckets: int, key: str) -> dict[str, str]:
         """Write ``df`` by bucket and return the folder of each bucket with rows."""
         placed = df.withColumn(BUCKET_COLUMN, ticker_bucket(key, buckets)).hint("rebalance", BUCKET_COLUMN)
+        self._made.add(folder)
         placed.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(folder)
         mark = f"{BUCKET_COLUMN}="
         return {f.removeprefix(mark): f"{folder}/{f}" for f in self._files.folders(folder) if f.startswith(mark)}
@@ -206,12 +284,12 @@ class TableStore:
     def replace_buckets(self, name: str, rows: DataFrame, buckets: list[int], key: str = "ticker") -> DataFrame:
         """Replace the ticker ``buckets`` of a bucketed table by ``rows``,
         their complete new content.  Other buckets are neither read nor
-        written."""
+        written.  New columns of ``rows`` become columns of the table."""
         state = self._state(name)
-        columns = StructType.fromJson(json.loads(state["schema"])).names
-        made = self._write_buckets(rows.select(*columns), self._new_folder(name), state["buckets"], key)
+        schema = grown_schema(StructType.fromJson(json.loads(state["schema"])), rows.schema)
+        made = self._write_buckets(fitted(rows, schema), self._new_folder(name), state["buckets"], key)
         folders = {b: f for b, f in state["folders"].items() if int(b) not in set(buckets)} | {b: [f] for b, f in made.items()}
-        return self._switch(name, state["schema"], state["buckets"], folders)
+        return self._switch(name, schema.json(), state["buckets"], folders)
 
     def empty_files(self, folder: str) -> DataFrame:
         """``path`` of the files in ``folder`` without content, which Spark's
@@ -227,13 +305,15 @@ class TableStore:
         folders, start = state["folders"], f"{self._base(name)}/{label}-"
         if any(f.startswith(start) for group in folders.values() for f in group):
             return
-        made = self._write_buckets(rows, f"{start}{uuid.uuid4().hex[:12]}", state["buckets"], key)
-        self._switch(name, state["schema"], state["buckets"], folders | {b: [*folders.get(b, []), f] for b, f in made.items()})
+        schema = grown_schema(StructType.fromJson(json.loads(state["schema"])), rows.schema)
+        made = self._write_buckets(fitted(rows, schema), f"{start}{uuid.uuid4().hex[:12]}", state["buckets"], key)
+        self._switch(name, schema.json(), state["buckets"], folders | {b: [*folders.get(b, []), f] for b, f in made.items()})
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it as read
         back from storage, which also cuts the lineage."""
         path = self._new_folder(name)
+        self._made.add(path)
         df.write.mode("errorifexists").parquet(path)
         return self._switch(name, df.schema.json(), 0, {"all": [path]})
 
@@ -253,12 +333,31 @@ class TableStore:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
             spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{state['folders']['all'][0]}'")
             return
-        # Folders of one write share their parent, where a filter prunes buckets.
+        # Each write is an external table in buckets.  A view over them shows the
+        # current buckets; it names tables, not folders, as sessions may forbid that.
         by_write: dict[str, list[str]] = {}
         for bucket, group in state["folders"].items():
             for folder in group:
-                by_write.setdefault(folder.rsplit("/", 1)[0], []).append(bucket)
-        names = ", ".join(f"`{c}`" for c in schema.names)
-        parts = [f"SELECT {names} FROM parquet.`{folder}` WHERE {BUCKET_COLUMN} IN ({', '.join(own)})" for folder, own in by_write.items()]
+                by_write.setdefault(self._written(folder), []).append(bucket)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{WRITES_SCHEMA}`")
+        names, parts, shown = ", ".join(f"`{c}`" for c in schema.names), [], []
+        for folder, own in by_write.items():
+            shown.append(f"{name.replace('.', '_')}_{re.sub('[^a-z0-9]', '_', folder.rsplit('/', 1)[1])}".lower())
+            self._register_write(f"`{WRITES_SCHEMA}`.`{shown[-1]}`", folder, schema)
+            parts.append(f"SELECT {names} FROM `{WRITES_SCHEMA}`.`{shown[-1]}` WHERE {BUCKET_COLUMN} IN ({', '.join(own)})")
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         spark.sql(f"CREATE VIEW {qualified} AS {' UNION ALL '.join(parts) or f'SELECT {nothing} WHERE false'}")
+        for table in spark.catalog.listTables(WRITES_SCHEMA, f"{name.replace('.', '_')}_*"):
+            if table.name not in shown and re.fullmatch("(v|[a-z]+_[0-9]+)_[0-9a-f]{12}", table.name.removeprefix(f"{name.replace('.', '_')}_")):
+                spark.sql(f"DROP TABLE `{WRITES_SCHEMA}`.`{table.name}`")
+
+    def _register_write(self, table: str, folder: str, schema: StructType) -> None:
+        """An external table over the buckets of one write."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}, {BUCKET_COLUMN} INT) USING parquet PARTITIONED BY ({BUCKET_COLUMN}) LOCATION '{folder}'")
+        if self.spark.conf.get("spark.sql.hive.manageFilesourcePartitions") == "true":
+            # Else Spark finds the buckets itself when it reads the table.
+            held = " ".join(f"PARTITION ({BUCKET_COLUMN} = {f.rpartition('=')[2]})" for f in self._files.folders(folder) if "=" in f)
+            if held:
+                self.spark.sql(f"ALTER TABLE {table} ADD {held}")
