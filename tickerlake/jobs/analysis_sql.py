@@ -153,6 +153,15 @@ SELECT ticker, stock_date, close,
 FROM m
 """
 
+AVERAGE_CROSSINGS_SQL = f"""
+WITH sided AS (
+  SELECT ticker, stock_date, CASE WHEN close > ma_6m THEN 'up' ELSE 'down' END AS direction, close, ma_6m
+  FROM ({MOVING_AVERAGES_SQL}) WHERE close <> ma_6m
+),
+turned AS (SELECT *, lag(direction) OVER (PARTITION BY ticker ORDER BY stock_date) AS earlier FROM sided)
+SELECT ticker, stock_date, direction, close, ma_6m FROM turned WHERE direction <> earlier
+"""
+
 TICKER_HISTORY_SPAN_SQL = """
 SELECT ticker, min(stock_date) AS first_date, max(stock_date) AS last_date, count(*) AS bars,
        count(*) FILTER (WHERE open IS NULL AND close IS NULL AND high IS NULL AND low IS NULL
