@@ -182,6 +182,14 @@ def test_tickers_that_move_together_share_a_cluster(spark):
     assert len({c for t, c in got.items() if t[0] == "A"}) == 1 == len({c for t, c in got.items() if t[0] == "B"}) and got["A0"] != got["B0"]
 
 
+def test_one_ticker_is_one_cluster_and_none_are_none(spark):
+    from tickerlake.operators.clustering import return_clusters
+
+    closes = closes_of(spark, {"A": [1.0, 2.0, 3.0, 2.0]})
+    assert [tuple(r) for r in return_clusters(closes).collect()] == [("A", 0, 0.0)]
+    assert return_clusters(closes.limit(0)).count() == 0
+
+
 def test_large_closes_correlate_exactly(spark):
     import numpy as np
 

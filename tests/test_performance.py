@@ -8,7 +8,7 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 from tickerlake.jobs import market, performance_sql
 
-JOBS = ("price_history_gaps", "market_beta", "exchange_monthly_returns", "crossover_backtest", "total_returns", "split_event_study")
+JOBS = ("price_history_gaps", "market_beta", "exchange_monthly_returns", "crossover_backtest", "total_returns", "split_event_study", "trailing_year_ranges")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs.analysis import exchange_bars
 from tickerlake.jobs.inputs import Tables
-from tickerlake.operators import forecast, performance, sketches, splits
+from tickerlake.operators import forecast, monthly, performance, sketches, splits
 from tickerlake.operators.names import ticker_exchanges
-from tickerlake.sources.store import materialize
+from tickerlake.sources.store import TableStore, materialize
 
 
 def run_split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +96,16 @@ def run_split_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: volatility forecasts for the last twelve months and the
-    coming one, beside what came.  The mean errors go to the log."""
+    coming one, beside what came.  The mean errors are kept in the table
+    ``gold.forecast_errors``."""
     t = Tables(spark, data_dir)
     found = materialize(forecast.volatility_forecasts(t.bars(), t.splits()))
-    errors = forecast.mean_errors(found).first()
-    logging.getLogger(__name__).info("mean error of the forecasts %s, of the mean of all tickers %s", errors.forecast_error, errors.plain_error)
+    TableStore.fresh(spark, "volatility_forecast", catalog=True).overwrite("gold.forecast_errors", forecast.mean_errors(found))
     return found.drop("plain")
+
+
+def run_trailing_year_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and month: high, low and mean of the past year, from stored
+    monthly part results."""
+    t, store = Tables(spark, data_dir), TableStore.fresh(spark, "trailing_year_ranges", catalog=True)
+    return monthly.trailing_ranges(store.overwrite_bucketed(monthly.PARTS_TABLE, monthly.monthly_parts(t.bars(), t.splits())))

@@ -97,3 +97,15 @@ FROM events e JOIN places b ON b.ticker = e.ticker AND b.place = e.zero - 1
 JOIN places p ON p.ticker = e.ticker AND p.place BETWEEN e.zero - 20 AND e.zero + 20
 GROUP BY ALL
 """
+
+TRAILING_YEAR_RANGES_SQL = f"""
+WITH {BARS_SQL},
+closes AS (SELECT ticker, stock_date, CAST(date_trunc('month', stock_date) AS DATE) AS month, adj FROM adjusted WHERE adj IS NOT NULL),
+months AS (SELECT ticker, month, arg_max(adj, stock_date) AS last_close FROM closes GROUP BY ticker, month),
+years AS (
+  SELECT m.ticker, m.month, count(*) AS days, max(c.adj) AS high, min(c.adj) AS low, avg(c.adj) AS mean_close, any_value(m.last_close) AS last_close
+  FROM months m JOIN closes c ON c.ticker = m.ticker AND c.month <= m.month AND c.month > m.month - INTERVAL 12 MONTH
+  GROUP BY m.ticker, m.month
+)
+SELECT *, CASE WHEN high - low > 1e-9 * abs(low) THEN (last_close - low) / (high - low) END AS position FROM years
+"""
