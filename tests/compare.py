@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("ticker_listing", "price_payloads", "ticker_values", "ticker_metadata", "daily_bars", "stock_splits")
+TABLES = ("ticker_listing", "price_payloads", "ticker_values", "ticker_metadata", "daily_bars", "stock_splits", "orders")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -16,9 +16,14 @@ from tickerlake.operators.reshape import align_dates, melt_dates, pivot_bars
 from tickerlake.operators.upsert import replace_histories, upsert
 from tickerlake.plans import bronze, gold, silver
 from tickerlake.schemas import BAR_COLUMNS, NEWER_FIELDS
+from tickerlake.sources.series import write_series
 from tickerlake.sources.store import TableStore, materialize
 
 
+# The loads that finished daily refreshes have covered: ticker and load time.
+FINISHED_TABLE = "gold.refreshed_loads"
+
+
 def _store(spark: SparkSession, t: Tables, job: str, *tables: tuple[str, str]) -> TableStore:
     store = TableStore.fresh(spark, job, catalog=True)
     for name, source in tables:
@@ -177,11 +182,21 @@ def run_daily_refresh_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(store: TableStore, listing: DataFrame, payloads: DataFrame, loaded_at=None, n: int = 20) -> DataFrame:
     """Run the stages in dependency order from one call.  Every stage
     derives its table from the tables before it, so a run stopped at any
-    stage and started again with the same load time converges."""
+    stage and started again with the same load time converges.
+
+    The first run refreshes everything.  Later ones touch only the tickers
+    loaded since the last run that finished, and write only their buckets.
+    """
     load, _ = bronze.bronze_incremental(store, listing, payloads, loaded_at, n)
-    bars = silver.refresh_bars(store, load.values)
     silver.refresh_dimension(store, load.metadata, listing)
-    return gold.refresh_gold(store, bars, listing, load.metadata)
+    if not store.exists(FINISHED_TABLE):
+        out = gold.refresh_gold(store, silver.refresh_bars(store, load.values), listing, load.metadata)
+    else:
+        loaded = materialize(load.metadata.join(store.read(FINISHED_TABLE), ["ticker", "loaded_at"], "left_anti").select("ticker").distinct())
+        touched = store.read(bronze.VALUES_TABLE, store.touched_buckets(bronze.VALUES_TABLE, loaded))
+        out = gold.refresh_loaded(store, touched.join(loaded, "ticker", "left_semi"), listing)
+    store.overwrite(FINISHED_TABLE, load.metadata.select("ticker", "loaded_at"))
+    return out
 
 
 def run_bars_raw_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +227,10 @@ def stored_versions(store: TableStore, name: str) -> DataFrame:
     for version in store.versions(name):
         counts = counts.union(store.read(name, version=version).agg(F.lit(version), F.count("*"), F.count_distinct("ticker")))
     return counts
+
+
+def run_bucketed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator rows of all bars, from a table laid out for windows."""
+    t, store = Tables(spark, data_dir), TableStore.fresh(spark, "bucketed_indicators")
+    bars = write_series(t.bars(), f"bars_{store.root.rpartition('-')[2]}", f"{store.root}/bars")
+    return gold.gold_values(bars, t.listing(), t.metadata())

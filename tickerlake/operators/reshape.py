@@ -62,8 +62,10 @@ def align_dates(long: DataFrame, batch_col: str | None = None) -> DataFrame:
     if batch_col is None:
         rows = rows.withColumn(key, F.lit(0))
     pairs = rows.select(key, "ticker", "value_type").distinct()
-    dates = rows.select(key, "variable").distinct()
-    grid = pairs.join(dates, key)
+    # One row for each batch with its dates, small enough to be sent to all tasks,
+    # so that a batch's pairs needn't meet in one.
+    dates = rows.groupBy(key).agg(F.collect_set("variable").alias("_dates"))
+    grid = pairs.join(dates, key).select(key, "ticker", "value_type", F.explode("_dates").alias("variable"))
     out = grid.join(rows, [key, "ticker", "value_type", "variable"], "left")
     out = out.select(*(([batch_col] if batch_col else []) + ["ticker", "value_type", "variable", "value"]))
     return out
