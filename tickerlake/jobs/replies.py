@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs.inputs import Tables
+from tickerlake.operators.inventory import field_inventory
 from tickerlake.operators import replies
 from tickerlake.operators.reshape import explode_series, flatten_metadata
 from tickerlake.sources.payloads import distinct_replies, parse_replies
@@ -45,3 +46,8 @@ def run_payload_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_payload_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations a ticker's newest reply added, dropped or revised."""
     return replies.revision_diff(Tables(spark, data_dir).payloads())
+
+
+def run_reply_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the landed replies and when it was seen."""
+    return field_inventory(Tables(spark, data_dir).payloads())
