@@ -16,9 +16,7 @@ ODD_TEXTS = ["", " ", "\n", "a\nb c", "a  b", " a b ", "a \n b", "tab\there", "\
 
 
 def tokenizer():
-    found = Tokenizer.from_str(read_spec())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_str(read_spec())
 
 
 def test_words_encode_like_whole_texts(spark, sf0001):

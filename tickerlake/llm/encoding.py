@@ -46,13 +46,14 @@ class Words(dict):
 
 
 class Encoder:
-    """Encodes texts; strings of special tokens count as ordinary text."""
+    """Encodes texts as the library does, the strings of special tokens as
+    these tokens."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.letters = self.tokenizer.model, byte_letters()
         parts = json.loads(spec)
         before = parts.get("pre_tokenizer") or {}
@@ -80,7 +81,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not self.by_word or "\0" in text:
+        if not self.by_word or "\0" in text or any(s in text for s in self.special):
             return self._whole(text)
         if len(self.known) > KNOWN_WORDS:
             self._forget()
