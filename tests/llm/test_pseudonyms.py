@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.llm.pseudonyms import ADDRESS, DATE, NUMBER, pseudonym, pseudonymise
@@ -76,6 +77,53 @@ def test_national_phone_numbers_and_written_days_are_replaced(spark):
     assert new.where(F.try_to_date("n", "dd/MM/yyyy").isNotNull()).distinct().count() == 36_000
 
 
+def replaced(spark, values, form="so {}, sir"):
+    """The pseudonym of each value, or None if it stays, with the count."""
+    docs = spark.createDataFrame([(i, form.format(v)) for i, v in enumerate(values)], "doc_id long, text string")
+    before, after = form.split("{}")
+    got = {r.doc_id: (r.text, r.n_replaced) for r in pseudonymise(docs, "k").collect()}
+    assert all(t.startswith(before) and t.endswith(after) for t, _ in got.values()), got
+    return [(got[i][0][len(before) : len(got[i][0]) - len(after)], got[i][1]) for i in range(len(values))]
+
+
+def test_a_phone_number_has_one_pseudonym_whatever_follows(spark):
+    phones = ["+1 (974) 555-3436", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 12345678", "+44 (0)20 7946 0958"]
+    alone = replaced(spark, phones)
+    for form in ("so {} 2024 was", "so {} 12", "{} 555-3436 7", "({})", "{}"):
+        assert replaced(spark, phones, form) == alone, form
+    assert all(n == 1 and new != old and shape(new) == shape(old) and new[:3] == old[:3] for old, (new, n) in zip(phones, alone))
+    digits = lambda text: re.sub(r"\D", "", text)
+    assert digits(replaced(spark, ["+1-974-555-3436"])[0][0]) == digits(alone[0][0])
+
+
+def test_names_of_any_alphabet_are_replaced(spark):
+    names = ["李雷", "josé", "jose\u0301", "мария.иванова", "Ωmega", "\U00010400\U00010401"]
+    for name, (new, n) in zip(names, replaced(spark, [f"{name}@example.com" for name in names])):
+        own = new.removesuffix("@example.com")
+        assert n == 1 and len(own) == len(name) and own != name, (name, new)
+        assert all(a != b for a, b in zip(name, own) if a > "\x7f") or len(name) > 4, (name, new)
+    assert replaced(spark, ["jo@bücher.example"])[0][0].endswith("@bücher.example")
+
+
+def account_is_right(account):
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_accounts_addresses_and_social_numbers_are_replaced_whole(spark):
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NL91 ABNA 0417 1643 00"]
+    for old, (new, n) in zip(accounts, replaced(spark, accounts, "pay {} 2024 now")):
+        assert n == 1 and new != old and shape(new) == shape(old) and new[:2] == old[:2] and account_is_right(new), (old, new)
+    assert replaced(spark, ["DE88 3704 0044 0532 0130 00", "std::abc::de", "12:30:45", "000-12-3456", "feed::me"]) == [(v, 0) for v in ("DE88 3704 0044 0532 0130 00", "std::abc::de", "12:30:45", "000-12-3456", "feed::me")]
+    for old, (new, n) in zip(others := ["2001:db8:0:1:1:1:1:1", "fe80::1ff:fe23:4567:890a", "2001:db8::1", "123-45-6789"], replaced(spark, others)):
+        assert n == 1 and new != old and len(new) == len(old) and re.sub("[0-9a-f]", "0", new) == re.sub("[0-9a-f]", "0", old), (old, new)
+
+
+def test_a_key_is_required(spark):
+    with pytest.raises(ValueError):
+        pseudonymise(spark.createDataFrame([("x",)], "text string"), "")
+
+
 def test_documents_keep_their_rows_and_lengths_of_words(spark, sf001):
     old = {r.doc_id: r.text for r in read_table(spark, sf001, "documents").collect()}
     for r in run_pseudonyms(spark, sf001).collect():

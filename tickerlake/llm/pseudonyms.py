@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-E-mail addresses, phone and card numbers, network addresses, dates and
-hexadecimal secrets are replaced by values of the same form.  Long numbers
-whose check digit is wrong are no card numbers and stay.  A Feistel
+E-mail addresses, phone, card, bank account and social security numbers,
+network addresses, dates and hexadecimal secrets are replaced by values of the
+same form.  Card and account numbers whose check digits are wrong stay.  A Feistel
 network with a key permutes the values of each form, so equal values stay
 equal in all documents, different ones stay different, and nobody without
 the key can go back.
@@ -19,10 +19,19 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+"
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
-PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# Country codes of two digits; 1 and 7 stand alone, all others have three.
+_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})(?: ?\(0\))?"
+# Digits after the country code where all numbers of a country have as many.
+DIGITS = {8: "45|47|65|852", 9: "27|31|33|34|40|41|48|51|61|66|84|351|353|380|420|421|971|972", 10: "1|7|20|30|44|52|63|90|91|92", 11: "86"}
+# A number of another country ends with the first group that gives it eight
+# digits.  So what follows a number never changes where it ends.
+PHONE = "(?:" + "|".join(
+    [rf"\+(?:{codes})(?: ?\(0\))?(?:[ .()/-]{{0,2}}[0-9]){{{n}}}" for n, codes in DIGITS.items()]
+    + [rf"(?!\+(?:{'|'.join(DIGITS.values())})){_CODE}(?:[ .()/-]{{0,2}}[0-9]){{8,12}}?(?![0-9])"]
+) + ")(?![0-9])"
 # Ten digits as in North America, and numbers that begin with a trunk 0.
 NATIONAL = r"(?<![0-9A-Za-z+.-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9]|[ .-][0-9])"
 TRUNK = r"(?<![0-9A-Za-z+.-])(?:0[1-9](?:[ .-][0-9]{2}){4}|(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}[ /-])[0-9]{3,4}[ -][0-9]{3,4})(?![0-9]|[ .-][0-9])"
@@ -30,11 +39,18 @@ TRUNK = r"(?<![0-9A-Za-z+.-])(?:0[1-9](?:[ .-][0-9]{2}){4}|(?:\(0[1-9][0-9]{1,3}
 _DAY, _MONTH = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])"
 DAY = "(?<![0-9./-])(?:" + "|".join(f"(?:{_DAY}{sign}{_MONTH}|{_MONTH}{sign}{_DAY}){sign}[12][0-9]{{3}}" for sign in ("/", "[.]", "-")) + ")(?![0-9]|[./-][0-9])"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
+SOCIAL = r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])"
+# Characters after the country code and check digits of an account number.
+ACCOUNTS = {11: "NO", 12: "BE", 14: "DK|FI|NL", 15: "SI", 16: "AT|BA|EE|LT|LU", 17: "CH|HR|LI|LV", 18: "BG|DE|GB|GE|IE|ME|RS", 19: "AE|IL", 20: "AD|CZ|ES|RO|SA|SE|SK|TN", 21: "PT", 22: "IS|TR", 23: "FR|GR|IT|MC|SM", 24: "AL|AZ|CY|DO|HU|LB|PL", 25: "BR", 27: "MT"}
+ACCOUNT = "(?<![0-9A-Za-z])(?:" + "|".join(f"(?:{lands})[0-9]{{2}}(?: ?[0-9A-Z]){{{n}}}" for n, lands in ACCOUNTS.items()) + ")(?![0-9A-Za-z])"
+# Addresses of the ranges in use, written in full or with one gap.
+_FIRST, _GROUP = "(?:[23][0-9A-Fa-f]{3}|[Ff][CcDdEe][0-9A-Fa-f]{2})", "[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = f"(?<![0-9A-Za-z:.]){_FIRST}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,5}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)(?![0-9A-Za-z:])"
 # Groups of digits in a row, which may hold card numbers of 12 to 19 digits.
 NUMBER = r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,63}(?![0-9])"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, DAY, PHONE, NATIONAL, TRUNK, SECRET, NUMBER))
+PERSONAL = "|".join((EMAIL, ACCOUNT, LONG_ADDRESS, ADDRESS, SOCIAL, DATE, DAY, PHONE, NATIONAL, TRUNK, SECRET, NUMBER))
 # Forms that may consist of digits, spaces and hyphens like a long number.
-_FORMS = f"^(?:{DATE}|{DAY}|{NATIONAL}|{TRUNK})$"
+_FORMS = f"^(?:{SOCIAL}|{DATE}|{DAY}|{NATIONAL}|{TRUNK})$"
 
 # Dates move within blocks of 36,500 days, 250 times 146, from year 1000 on.
 _LEFT_DAYS, _RIGHT_DAYS = 250, 146
@@ -64,16 +80,32 @@ def _permute_number(left: Column, right: Column, of_left: int, of_right: int, ke
     return _network(left.cast("long"), right.cast("long"), mix, key)
 
 
-def _permute_text(value: Column, letters: int, key: str) -> Column:
+# First and last letters of alphabets that have no gaps, by code point.
+ALPHABETS = ("àö", "øÿ", "ÀÖ", "ØÞ", "αω", "ΑΡ", "ая", "АЯ", "את", "ぁゖ", "ァヺ", "一\u9fff", "가힣")
+
+
+def _other_letter(char: Column, step: Column) -> Column:
+    """A letter beyond ASCII moved within its alphabet, or else within sixteen
+    neighbouring characters."""
+    code = F.ascii(char)
+    moved = code - code % 16 + (code + step) % 16
+    for first, last in ALPHABETS:
+        moved = F.when(code.between(ord(first), ord(last)), ord(first) + (code - ord(first) + step) % (ord(last) - ord(first) + 1)).otherwise(moved)
+    return F.decode(F.unhex(F.lpad(F.hex(moved), 8, "0")), "UTF-32")
+
+
+def _permute_text(value: Column, letters: int, key: str, others: bool = False) -> Column:
     """Permute digits among digits and the first ``letters`` letters among
-    themselves, upper and lower case apart; other characters stay."""
+    themselves, upper and lower case apart; with ``others`` also those beyond
+    ASCII.  Other characters stay."""
     def moved(char: Column, step: Column) -> Column:
         code = F.ascii(char)
         def within(first: str, size: int) -> Column:
             return F.char(F.lit(ord(first)) + F.pmod(code - ord(first) + step, F.lit(size)))
         return (
             F.when(char.between("0", "9"), within("0", 10)).when(char.between("a", chr(96 + letters)), within("a", letters))
-            .when(char.between("A", chr(64 + letters)), within("A", letters)).otherwise(char)
+            .when(char.between("A", chr(64 + letters)), within("A", letters))
+            .when(code > 127, _other_letter(char, step) if others else char).otherwise(char)
         )
 
     def mix(half: Column, secret: Column, number: Column) -> Column:
@@ -137,6 +169,57 @@ def _pieces(value: Column) -> Column:
     return _with(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), cut)
 
 
+def _laid(value: Column, new: Column, signs: str = "0-9") -> Column:
+    """``value`` with its characters among ``signs`` replaced by those of
+    ``new`` in turn, so that equal numbers written differently stay linked."""
+    place = lambda i: F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), f"[^{signs}]", ""))
+    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(f"[{signs}]"), F.substr(new, place(i), F.lit(1))).otherwise(c)), "")
+
+
+def _phone(value: Column, key: str) -> Column:
+    """Permute the digits after the country code."""
+    code = F.regexp_extract(value, f"^{_CODE}", 0)
+    rest = F.substr(value, F.length(code) + 1, F.length(value))
+    digits = F.regexp_replace(rest, "[^0-9]", "")
+    return F.concat(code, _with(_permute_text(digits, 26, key), lambda new: _laid(rest, new)))
+
+
+def _account_check(land: Column, account: Column) -> Column:
+    """The two check digits of an account number."""
+    def add(rest: Column, char: Column) -> Column:
+        letter = char >= "A"
+        return (rest * F.when(letter, 100).otherwise(10) + F.when(letter, F.ascii(char) - 55).otherwise(F.ascii(char) - 48)) % 97
+
+    return F.lpad((98 - F.aggregate(F.split(F.concat(account, land, F.lit("00")), ""), F.lit(0), add)).cast("string"), 2, "0")
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another account of the same country with right check digits; NULL if
+    those of ``value`` are wrong."""
+    def move(plain: Column) -> Column:
+        land, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5), F.length(plain))
+        new = _with(_permute_text(account, 26, key), lambda a: F.concat(land, _account_check(land, a), a))
+        return F.when(F.substr(plain, F.lit(3), F.lit(2)) == _account_check(land, account), _with(new, lambda n: _laid(value, n, "0-9A-Z")))
+
+    return _with(F.regexp_replace(value, " ", ""), move)
+
+
+def _is_account(value: Column) -> Column:
+    return _with(F.regexp_replace(value, " ", ""), lambda v: F.substr(v, F.lit(3), F.lit(2)) == _account_check(F.substr(v, F.lit(1), F.lit(2)), F.substr(v, F.lit(5), F.length(v))))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Another social security number of a valid area, group and serial."""
+    area, group, serial = (F.substr(value, F.lit(at), F.lit(n)).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    index = area - F.when(area < 666, 1).otherwise(2)
+    def written(s: Column) -> Column:
+        area = F.floor(s["l"] / 99) + 1
+        parts = (area + (area >= 666).cast("int"), 3), (s["l"] % 99 + 1, 2), (s["r"] + 1, 4)
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), n, "0") for part, n in parts])
+
+    return _with(_permute_number(index * 99 + group - 1, serial - 1, 898 * 99, 9999, key), written)
+
+
 def _address(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
     moved = _permute_number(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65536, 65536, key)
@@ -216,15 +299,18 @@ def _trunk(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches; a number that is
     no card number stays."""
-    at, plus = F.instr(value, "@"), F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0))
+    at = F.instr(value, "@")
     return (
-        F.when(at > 0, F.concat(_permute_text(F.substr(value, F.lit(1), at - 1), 26, key), F.substr(value, at, F.length(value))))
+        F.when(at > 0, F.concat(_permute_text(F.substr(value, F.lit(1), at - 1), 26, key, others=True), F.substr(value, at, F.length(value))))
+        .when(value.rlike(f"^{ACCOUNT}$"), F.coalesce(_account(value, key), value))
+        .when(value.rlike(f"^{LONG_ADDRESS}$"), F.concat(F.substr(value, F.lit(1), F.lit(4)), _permute_text(F.substr(value, F.lit(5), F.length(value)), 6, key)))
+        .when(value.rlike(f"^{SOCIAL}$"), _social(value, key))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
         .when(value.rlike(f"^{DAY}$"), _day(value, key))
         .when(value.rlike(f"^{NATIONAL}$"), _national(value, key))
         .when(value.rlike(f"^{TRUNK}$"), _trunk(value, key))
-        .when(value.startswith("+"), F.concat(F.substr(value, F.lit(1), plus), _permute_text(F.substr(value, plus + 1, F.length(value)), 26, key)))
+        .when(value.startswith("+"), _phone(value, key))
         .when(value.rlike("[A-Fa-f]"), _permute_text(value, 6, key))
         .when(_is_card(value), _card(value, key)).otherwise(value)
     )
@@ -235,16 +321,21 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     many values were found.
 
     Texts without personal data stay as they are, NULL and empty ones too.
-    E-mail addresses keep their domain and phone numbers their country code.
+    E-mail addresses keep their domain, phone and account numbers their country
+    and long network addresses their first group.  Phone and account numbers
+    have one pseudonym however their digits are grouped.  Who knows ``key`` can
+    go back, so it must not be empty.
     Repeated rows get the same pseudonyms.  A column ``n_replaced`` of the
     input is replaced.
     """
+    if not key:
+        raise ValueError("name a secret key")
     body = F.col(f"`{text}`")
     found = F.when(body.rlike("[0-9@]"), F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0)))
     # Runs of digits give several pieces, of which only card numbers count.
     digits = lambda v: v.rlike("^[0-9][0-9 -]*$") & ~v.rlike(_FORMS)
     pieces = F.transform("_found", lambda v: F.when(digits(v), _pieces(v)).otherwise(F.array(v)))
-    personal = lambda v: ~v.rlike("^[0-9 -]*$") | v.rlike(_FORMS) | _is_card(v)
+    personal = lambda v: F.when(v.rlike(f"^{ACCOUNT}$"), _is_account(v)).otherwise(~v.rlike("^[0-9 -]*$") | v.rlike(_FORMS) | _is_card(v))
     n = F.coalesce(F.size(F.filter(F.flatten("_pieces"), personal)), F.lit(0))
     n = F.when(F.col("_found").isNull(), 0).otherwise(n)
     # The parts between the values and the new values, in turn.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,9 +84,12 @@ def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data.  The key is the
-    session's setting ``spark.tickerlake.pseudonymKey``; name your own."""
-    return pseudonymise(read_table(spark, data_dir, "documents"), spark.conf.get("spark.tickerlake.pseudonymKey", "no secret"))
+    """All documents with pseudonyms for personal data.
+
+    The key is the session's setting ``spark.tickerlake.pseudonymKey``.
+    Without it each run draws a key that nobody keeps: values stay linked
+    within its result, but not with other results."""
+    return pseudonymise(read_table(spark, data_dir, "documents"), spark.conf.get("spark.tickerlake.pseudonymKey", None) or secrets.token_hex(32))
 
 
 def run_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
