@@ -100,6 +100,15 @@ def test_the_model_tells_addresses_apart_that_no_rule_decides(spark):
     assert best_threshold([(-5, 0, 4), (3, 4, 0)]) == -0.01
 
 
+def test_words_that_differ_only_in_long_contexts_are_told_apart(spark):
+    # All runs of four characters are as frequent in allowed as in blocked words.
+    good, bad = ["redgardmnopstone", "bluhotelmnopriver"], ["redgardmnopriver", "bluhotelmnopstone"]
+    urls = [f"http://{k}.test/{word}/{i}" for k, words in (("good", good), ("bad", bad)) for word in words for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate([*urls, *[f"http://other.org/{word}" for word in good + bad]])), "page_id long, url string")
+    got = {r.page_id - len(urls): r.score for r in url_verdicts(pages, {"good.test/": "allow", "bad.test/": "block"}).collect()}
+    assert min(got[0], got[1]) > max(got[2], got[3]) + 0.1, [got[i] for i in range(4)]
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     random = np.random.RandomState(5)
     for n, blocks in ((1, 7), (4, 0), (6, 1), (9, 50), (30, 1000)):
