@@ -1,4 +1,4 @@
-"""Loads of many rounds."""
+"""Loads of many rounds, and what refreshes send between tasks."""
 
 import json
 from datetime import datetime
@@ -74,3 +74,10 @@ def test_a_load_stopped_at_a_step_goes_on(spark, monkeypatch):
     extra = spark.createDataFrame([("Q", "4. close", "2020-01-01", "9")], store.read(bronze.VALUES_TABLE).schema)
     store.append_once(bronze.VALUES_TABLE, extra, "more")
     assert sorted((r.ticker, r.value) for r in store.read(bronze.VALUES_TABLE).collect()) == [("A", "1"), ("B", "1"), ("Q", "9"), ("Z", "8")]
+
+
+def test_tables_in_buckets_are_written_where_their_rows_are(spark):
+    store = TableStore.fresh(spark, "no-shuffle")
+    rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS ticker")
+    out, stages = jobs(spark, "no-shuffle", lambda: store.overwrite_bucketed("t", rows))
+    assert stages == [1] and out.distinct().count() == 1000
