@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from tickerlake.operators.upsert import replace_histories
 from tickerlake.plans import bronze
 from tickerlake.sources.store import TableStore
 
@@ -81,3 +82,11 @@ def test_tables_in_buckets_are_written_where_their_rows_are(spark):
     rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS ticker")
     out, stages = jobs(spark, "no-shuffle", lambda: store.overwrite_bucketed("t", rows))
     assert stages == [1] and out.distinct().count() == 1000
+
+
+def test_a_load_does_not_move_the_stored_histories(spark):
+    rows = spark.range(100).selectExpr("CAST(id AS STRING) AS ticker", "id AS value").checkpoint()
+    new = rows.where("value < 3").checkpoint()
+    replaced = replace_histories(rows, new)
+    assert "SortMergeJoin" not in replaced._jdf.queryExecution().executedPlan().toString()
+    assert replaced.count() == 100
