@@ -8,7 +8,7 @@ from tickerlake.operators.names import listing_attributes
 from tickerlake.operators.refine import bars_from_long
 from tickerlake.operators.upsert import upsert
 from tickerlake.schemas import BAR_COLUMNS, DIMENSION_COLUMNS
-from tickerlake.sources.store import TableStore
+from tickerlake.sources.store import TableStore, ticker_list
 
 BARS_TABLE = "silver.daily_bars"
 DIMENSION_TABLE = "silver.ticker_dimension"
@@ -39,8 +39,14 @@ def refresh_bars(store: TableStore, long: DataFrame, table: str = BARS_TABLE, mo
         return store.overwrite_bucketed(table, upsert(store.read(table), fresh, BAR_KEYS, check=False))
     # Computed once: it names the touched buckets and fills them.
     fresh = fresh.checkpoint(eager=True)
-    touched = fresh.select("ticker").distinct()
-    return store.upsert_touched(table, touched, lambda current: upsert(current, fresh, BAR_KEYS, check=False))
+    touched = ticker_list(fresh.select("ticker"))
+
+    def rebuild(current: DataFrame) -> DataFrame:
+        # Only bars of tickers with new bars are matched by day.
+        new = upsert(current.join(touched, "ticker", "left_semi"), fresh, BAR_KEYS, check=False)
+        return new.unionByName(current.join(touched, "ticker", "left_anti"), allowMissingColumns=True)
+
+    return store.upsert_touched(table, touched, rebuild)
 
 
 def silver_metadata(metadata: DataFrame, listing: DataFrame) -> DataFrame:
