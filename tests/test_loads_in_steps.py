@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from tickerlake.operators.fingerprints import count_differences, differing_keys
 from tickerlake.operators.upsert import replace_histories
 from tickerlake.plans import bronze
 from tickerlake.sources.store import TableStore
@@ -90,3 +91,12 @@ def test_a_load_does_not_move_the_stored_histories(spark):
     replaced = replace_histories(rows, new)
     assert "SortMergeJoin" not in replaced._jdf.queryExecution().executedPlan().toString()
     assert replaced.count() == 100
+
+
+def test_differences_count_repeats_and_places_of_nulls(spark):
+    schema = "ticker STRING, a STRING, b STRING"
+    one = spark.createDataFrame([("A", "x", None), ("B", "x", "y"), ("B", "x", "y"), ("C", "x", "y"), (None, "x", "y")], schema)
+    other = spark.createDataFrame([("A", None, "x"), ("B", "x", "y"), ("C", "x", "y"), (None, "x", "z")], schema)
+    assert {r.ticker for r in differing_keys(one, other, "ticker").collect()} == {"A", "B", None}
+    assert count_differences(one, other, "ticker") == 5
+    assert count_differences(one, one, "ticker") == 0
