@@ -1,6 +1,7 @@
 """Split adjustment, sketches, all-pairs correlation and clustering,
 checked against exact or brute-force computations."""
 
+import datetime
 import math
 import os
 from collections import defaultdict
@@ -200,3 +201,10 @@ def test_large_closes_correlate_exactly(spark):
     got = {(r.ticker_a, r.ticker_b): r.correlation for r in all_pairs_correlation(bars).collect()}
     assert len(got) == 6 and all(abs(c - np.corrcoef(series[a], series[b])[0, 1]) < 1e-9 for (a, b), c in got.items())
 
+
+
+def test_pairs_are_finished_in_the_task_that_compares_them(spark):
+    bars = spark.createDataFrame([("A", datetime.date(2020, 1, 1), 1)], "ticker STRING, stock_date DATE, close INT")
+    plan = all_pairs_correlation(bars)._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("FlatMapGroupsInPandas")]
+    assert "Exchange" not in after and "Join" not in after
