@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickerlake.functions.growth import fitted, grown_schema
 from tickerlake.functions.parsing import iso_date
+from tickerlake.operators.parts import parts_of
 from tickerlake.operators.reshape import pivot_bars
 from tickerlake.schemas import BAR_COLUMNS
 
@@ -44,6 +47,28 @@ def bars_from_long(long: DataFrame, keep_first: bool = False, more: dict[str, st
     return trim_leading(pivot_bars(long, more), keep_first)
 
 
+def bars_with_new(bars: DataFrame, long: DataFrame, more: dict[str, str] | None = None) -> DataFrame:
+    """``bars`` after an upsert, by ticker and day, of those that the raw rows
+    ``long`` give (see :func:`bars_from_long`).  A column that only one side
+    has is kept and NULL in the other's rows.
+
+    Stored bars and raw rows are dealt out by ticker once.  Windows over a
+    ticker then trim its new bars and find the days that they replace."""
+    parts = max(parts_of(bars), parts_of(long, 1_000_000))
+    pivoted = pivot_bars(long.repartition(parts, "ticker"), more)
+    schema = grown_schema(bars.schema, pivoted.drop("_values").schema)
+    marked = StructType([*schema.fields]).add("_new", "boolean").add("_seen", "date")
+    seen = F.when(F.col("_values") > 0, F.col("stock_date"))
+    new = fitted(pivoted.withColumns({"_new": F.lit(True), "_seen": seen}), marked)
+    both = fitted(bars.repartition(parts, "ticker"), marked).unionByName(new)
+    series = Window.partitionBy("ticker").orderBy("stock_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fresh = F.coalesce(F.col("_new") & (F.col("stock_date") > F.min("_seen").over(series)), F.lit(False))
+    # NULL keys match nothing; new bars have a day.
+    replaced = F.max("_fresh").over(Window.partitionBy("ticker", "stock_date")) & F.col("ticker").isNotNull()
+    placed = both.withColumn("_fresh", fresh).withColumn("_replaced", replaced)
+    return placed.where(F.col("_fresh") | (F.col("_new").isNull() & ~F.col("_replaced"))).select(*schema.names)
+
+
 def reconcile_bars(old_bars: DataFrame, new_bars: DataFrame, raw: DataFrame) -> DataFrame:
     """Per (ticker, stock_date) of the tickers that have both old bars and
     ``raw`` rows (which may give no new bars), where the two bar sets differ: ``only_old``, ``only_new`` or ``changed`` (any

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickerlake.operators.names import listing_attributes
-from tickerlake.operators.refine import bars_from_long
+from tickerlake.operators.refine import bars_from_long, bars_with_new
 from tickerlake.operators.upsert import upsert
 from tickerlake.schemas import BAR_COLUMNS, DIMENSION_COLUMNS
-from tickerlake.sources.store import TableStore, ticker_list
+from tickerlake.sources.store import TableStore
 
 BARS_TABLE = "silver.daily_bars"
 DIMENSION_TABLE = "silver.ticker_dimension"
@@ -24,29 +24,16 @@ def silver_values(long: DataFrame, keep_first: bool = False, more: dict[str, str
 def refresh_bars(store: TableStore, long: DataFrame, table: str = BARS_TABLE, more: dict[str, str] | None = None) -> DataFrame:
     """Upsert the bars the raw rows give into the bars table by ticker and
     day; created on the first run; a rerun changes nothing.  The table is
-    kept in ticker buckets and only the buckets of tickers with new bars
+    kept in ticker buckets and only the buckets of tickers with raw rows
     are rewritten.
 
     ``more`` names further columns by field label, for fields that the quote
     service began to send later.  The table takes them up; bars from before
     have NULL there.  A later refresh without them leaves the columns and the
     values of all bars that it doesn't replace."""
-    fresh = silver_values(long, more=more)
     if not store.exists(table):
-        return store.overwrite_bucketed(table, fresh)
-    if not store.is_bucketed(table):
-        # First refresh of a table written elsewhere: one full bucketed rewrite.
-        return store.overwrite_bucketed(table, upsert(store.read(table), fresh, BAR_KEYS, check=False))
-    # Computed once: it names the touched buckets and fills them.
-    fresh = fresh.checkpoint(eager=True)
-    touched = ticker_list(fresh.select("ticker"))
-
-    def rebuild(current: DataFrame) -> DataFrame:
-        # Only bars of tickers with new bars are matched by day.
-        new = upsert(current.join(touched, "ticker", "left_semi"), fresh, BAR_KEYS, check=False)
-        return new.unionByName(current.join(touched, "ticker", "left_anti"), allowMissingColumns=True)
-
-    return store.upsert_touched(table, touched, rebuild)
+        return store.overwrite_bucketed(table, silver_values(long, more=more))
+    return store.upsert_touched(table, long.select("ticker"), lambda current: bars_with_new(current, long, more))
 
 
 def silver_metadata(metadata: DataFrame, listing: DataFrame) -> DataFrame:
