@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tickerlake.operators.parts import parts_of
+from tickerlake.operators.quality import raw_quality_report
 from tickerlake.operators.refine import bars_with_new
 from tickerlake.schemas import VALUE_COLUMNS
 
@@ -23,6 +24,10 @@ def test_parts_grow_with_the_rows(spark):
     assert [parts_of(spark.range(n), 1000) for n in (0, 100, 100_000, 200_000)] == [1, 1, 101, 201]
 
 
+def test_quality_report_moves_raw_rows_once(spark):
+    assert plan(raw_quality_report(raw_rows(spark))).count("Exchange") == 2
+
+
 def test_new_bars_are_matched_where_they_are_made(spark):
     raw = raw_rows(spark)
     none = spark.createDataFrame([], "ticker STRING, stock_date DATE, open DECIMAL(20,2), close DECIMAL(20,2), high DECIMAL(20,2), low DECIMAL(20,2), volume DECIMAL(20,2)")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import iso_date, is_plain_decimal
+from tickerlake.operators.parts import parts_of
 from tickerlake.schemas import BAR_FIELDS, LISTING_SCHEMA
 
 _LISTING_COLUMNS = [c.split()[0] for c in LISTING_SCHEMA.split(",")]
@@ -33,34 +34,25 @@ def raw_quality_report(long: DataFrame) -> DataFrame:
     rows, (label, date) keys with conflicting non-NULL texts and rows with
     labels outside the five bar fields.
 
-    All counts derive from one partial aggregate over distinct rows, so a
-    ticker holding a large share of the rows combines map-side.
+    The rows are dealt out once by ticker, label and date, so that a task
+    groups a bounded number of them and a ticker holding a large share of the
+    rows is spread.  Only sums for each ticker leave a task.
     """
-    labels = list(BAR_FIELDS)
-    distinct_rows = long.groupBy("ticker", "value_type", "variable", "value").agg(F.count(F.lit(1)).alias("_n"))
+    key = ["ticker", "value_type", "variable"]
+    dealt = long.repartition(parts_of(long, 500_000), *key)
+    distinct_rows = dealt.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_n"))
     reason = raw_reason()
-    per_ticker = distinct_rows.groupBy("ticker").agg(
+    per_key = distinct_rows.groupBy(*key).agg(
         F.sum("_n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("null_values"),
         F.sum(F.when(reason == "bad_date", F.col("_n")).otherwise(0)).alias("bad_dates"),
         F.sum(F.when(reason == "bad_value", F.col("_n")).otherwise(0)).alias("bad_values"),
         F.sum(F.col("_n") - 1).alias("repeated_rows"),
-        F.sum(F.when(~F.col("value_type").isin(labels), F.col("_n")).otherwise(0)).alias("other_labels"),
-    )
-    conflicts = (
-        distinct_rows.where(F.col("value").isNotNull())
-        .groupBy("ticker", "value_type", "variable")
-        .agg(F.count(F.lit(1)).alias("_texts"))
-        .where(F.col("_texts") >= 2)
-        .groupBy("ticker")
-        .agg(F.count(F.lit(1)).alias("conflicting_keys"))
-    )
-    out = per_ticker.join(conflicts, "ticker", "left").fillna(0, ["conflicting_keys"])
-    return out.select(
-        "ticker",
-        *[F.col(c).cast("long").alias(c) for c in
-          ("rows", "null_values", "bad_dates", "bad_values", "repeated_rows", "conflicting_keys", "other_labels")],
+        F.when(F.count("value") >= 2, 1).otherwise(0).alias("conflicting_keys"),
+        F.sum(F.when(~F.col("value_type").isin(list(BAR_FIELDS)), F.col("_n")).otherwise(0)).alias("other_labels"),
     )
+    counts = [c for c in per_key.columns if c not in key]
+    return per_key.groupBy("ticker").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def bar_sanity_rules(bars: DataFrame) -> DataFrame:
